@@ -160,3 +160,113 @@ def ship(requests: pd.DataFrame, orders: list[dict], lines: list[dict]) -> dict[
             status[oid] = "Y"
         result[r["seq"]] = (outcome, status[oid])
     return result
+
+
+# ------------------------------------------------------------------ feed loading
+
+FEED = [  # file, table, fields (name, kind, width)
+    ("book.txt", "book", [("isbn", "text", 13), ("title", "text", 100),
+                          ("unit_price", "money", None), ("no_of_copies", "count", None)]),
+    ("book_author.txt", "book_author", [("isbn", "text", 13), ("author_name", "text", 50)]),
+    ("customer.txt", "customer_account", [("customer_id", "text", 10), ("name", "text", 50),
+                                          ("shipping_address", "text", 200),
+                                          ("credit_card_no", "text", 19)]),
+    ("orders.txt", "book_order", [("order_id", "text", 8), ("order_date", "date", None),
+                                  ("shipping_status", "text", 1), ("charge", "money", None),
+                                  ("customer_id", "text", 10)]),
+    ("ordering.txt", "order_line", [("order_id", "text", 8), ("isbn", "text", 13),
+                                    ("quantity", "count", None)]),
+]
+FEED_KEY = {"book.txt": ("isbn",), "book_author.txt": ("isbn", "author_name"),
+            "customer.txt": ("customer_id",), "orders.txt": ("order_id",),
+            "ordering.txt": ("order_id", "isbn")}
+FEED_PARENT = {"book_author.txt": [("isbn", "book.txt")],
+               "orders.txt": [("customer_id", "customer.txt")],
+               "ordering.txt": [("order_id", "orders.txt"), ("isbn", "book.txt")]}
+_EDGE = "".join(chr(i) for i in range(33))
+
+
+def split_line(line: str) -> list:
+    parts = line.split("|")
+    while parts and parts[-1] == "":
+        parts.pop()
+    if line == "":
+        parts = [""]
+    return [p.strip(_EDGE) or None for p in parts]
+
+
+def _ascii_digits(s: str) -> bool:
+    return s != "" and all("0" <= c <= "9" for c in s)
+
+
+def _value_ok(kind: str, v: str) -> bool:
+    import re
+    if kind == "count":
+        body = v[1:] if v[:1] in "+-" else v
+        return _ascii_digits(body) and -2**63 <= int(v) < 2**63
+    if kind == "money":
+        body = v[1:] if v[:1] in "+-" else v
+        whole, dot, frac = body.partition(".")
+        if not (whole or frac):
+            return False
+        if (whole and not _ascii_digits(whole)) or (frac and not _ascii_digits(frac)):
+            return False
+        if dot and not whole and not frac:
+            return False
+        return len(frac) <= 2 and len(whole.lstrip("0")) <= 16
+    if kind == "date":
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", v)
+        if not m:
+            return False
+        try:
+            dt.date(int(m[1]), int(m[2]), int(m[3]))
+        except ValueError:
+            return False
+        return True
+    return True
+
+
+def load_feed(feed_line: pd.DataFrame, stored: dict[str, pd.DataFrame], mode: str) -> dict:
+    """(batch_id, file, line_no) -> (outcome, reason), loading one line at a time."""
+    keys = {}
+    for file, table, _ in FEED:
+        keys[file] = {tuple(r[c] for c in FEED_KEY[file]) for r in records(stored[table])}
+    lines = records(feed_line)
+    result = {}
+    for batch in sorted({r["batch_id"] for r in lines}):
+        for file, _, fields in FEED:
+            stopped = False
+            for r in sorted((r for r in lines if r["batch_id"] == batch and r["file"] == file),
+                            key=lambda r: r["line_no"]):
+                ident = (batch, file, r["line_no"])
+                if stopped:
+                    result[ident] = ("skipped", None)
+                    continue
+                vals = split_line(r["line"])
+                reason = None
+                if len(vals) != len(fields):
+                    reason = "field_count"
+                else:
+                    row = dict(zip([f[0] for f in fields], vals))
+                    if any(v is not None and not _value_ok(k, v) for (_, k, _), v in zip(fields, vals)):
+                        reason = "bad_value"
+                    elif any(v is not None and w is not None and len(v) > w
+                             for (_, _, w), v in zip(fields, vals)):
+                        reason = "too_long"
+                    elif any(v is None and not (file == "orders.txt" and n == "customer_id")
+                             for (n, _, _), v in zip(fields, vals)):
+                        reason = "missing_value"
+                    elif tuple(row[c] for c in FEED_KEY[file]) in keys[file]:
+                        reason = "duplicate_key"
+                    elif any(row[c] is not None and (row[c],) not in keys[p]
+                             for c, p in FEED_PARENT.get(file, [])):
+                        reason = "missing_parent"
+                if reason is None:
+                    keys[file].add(tuple(row[c] for c in FEED_KEY[file]))
+                    result[ident] = ("loaded", None)
+                elif mode == "stop_file":
+                    result[ident] = ("rejected", reason)
+                    stopped = True
+                else:
+                    result[ident] = ("quarantined", reason)
+    return result
