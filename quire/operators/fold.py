@@ -22,11 +22,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.session import ship_package
+
 CART_FOLD_SCHEMA = ("cart_seq long, line_no long, outcome string, stock_before long")
 ALTER_FOLD_SCHEMA = ("seq long, outcome string, quantity_after long, copies_after long")
 
 
 def _sorted_by_isbn(events: DataFrame, order: list[str]) -> DataFrame:
+    ship_package(events.sparkSession)
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return events.repartition(parts, "isbn").sortWithinPartitions("isbn", *order)
 

@@ -80,3 +80,24 @@ def is_local_path(path: str) -> bool:
 
 def ensure_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Stages that run Python on executors (the ordered folds, streaming state)
+    import ``quire`` there; the package is zipped and added with
+    ``addPyFile``, which Spark copies to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_quire_shipped", False):
+        return
+    import shutil
+
+    import quire
+    package_dir = os.path.dirname(os.path.abspath(quire.__file__))
+    staging = tempfile.mkdtemp(prefix="quire-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "quire"), "zip",
+                                  os.path.dirname(package_dir), "quire")
+    sc.addPyFile(archive)
+    sc._quire_shipped = True
