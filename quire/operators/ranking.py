@@ -129,3 +129,67 @@ def top_books_requests(store: Store, requests: DataFrame) -> DataFrame:
 def _check_n(n: int) -> None:
     if not isinstance(n, int) or isinstance(n, bool) or n < 1:
         raise ValueError(f"n must be a positive integer, got {n!r}")
+
+
+def _local_heavy_hitters(m: int):
+    """Per partition: the m ISBNs with the most positive copies, and the m-th
+    value as a bound on every other ISBN's copies in that partition."""
+    def run(batches):
+        import pandas as pd
+        sums: dict = {}
+        for pdf in batches:
+            positive = pdf["quantity"].fillna(0).clip(lower=0)
+            for isbn, total in positive.groupby(pdf["isbn"]).sum().items():
+                sums[isbn] = sums.get(isbn, 0) + int(total)
+        top = sorted(sums.items(), key=lambda kv: -kv[1])
+        bound = top[m - 1][1] if len(top) >= m else 0
+        rows = [(isbn, total, False) for isbn, total in top[:m]] + [(None, bound, True)]
+        yield pd.DataFrame(rows, columns=["isbn", "local_copies", "is_bound"])
+    return run
+
+
+def approx_top_books(store_raw_lines: DataFrame, store: Store, n: int,
+                     candidates_per_partition: int | None = None) -> DataFrame:
+    """The n best-selling books, computed from local heavy hitters when possible.
+
+    Each partition of the raw lines reports its top-m ISBNs by positive
+    copies and its m-th value; an ISBN that is no partition's candidate can
+    total at most the sum of those m-th values (B), since the store rule only
+    removes lines. Candidates get exact store-rule totals. When B is below the
+    n-th highest candidate total, the true top n are all candidates and the
+    answer is exact without aggregating every ISBN; otherwise the full
+    aggregate is used. Totals are therefore exact; only ties at the cut are
+    broken arbitrarily (by ISBN). At most n rows.
+    """
+    from quire.session import ship_package
+    from quire.store import unique_by_key
+
+    _check_n(n)
+    spark = store_raw_lines.sparkSession
+    ship_package(spark)
+    m = candidates_per_partition or max(2 * n + 16, 64)
+    local = (store_raw_lines.select("isbn", "quantity")
+             .mapInPandas(_local_heavy_hitters(m), "isbn string, local_copies long, is_bound boolean"))
+    local = local.checkpoint()
+    bound = local.filter("is_bound").agg(F.sum("local_copies")).first()[0] or 0
+    candidates = local.filter(~F.col("is_bound")).select("isbn").distinct()
+    lines = unique_by_key(store_raw_lines.join(candidates, "isbn", "left_semi"),
+                          ["order_id", "isbn"])
+    cand_sales = (isbn_totals(lines).join(store.book.select("isbn", "title"), "isbn")
+                  .filter(F.col("total_ordered").isNotNull()))
+    ranked = Window.orderBy(F.col("total_ordered").desc(), F.col("isbn"))
+    top = cand_sales.withColumn("_r", F.row_number().over(ranked)).filter(F.col("_r") <= n)
+    nth = top.agg(F.count("*"), F.min("total_ordered")).first()
+    if not (nth[0] == n and bound < nth[1]):
+        sales = book_sales(store).filter(F.col("total_ordered").isNotNull())
+        hist = total_histogram(sales)
+        threshold = with_ties_threshold(hist, n)
+        tied = Window.partitionBy("total_ordered").orderBy("isbn")
+        above = hist.filter(F.col("total_ordered") > threshold).agg(F.sum("n_equal")).scalar()
+        room = F.lit(n) - F.coalesce(above, F.lit(0))
+        top = (sales.filter(F.col("total_ordered") >= threshold)
+               .withColumn("_pos", F.when(F.col("total_ordered") == threshold,
+                                          F.row_number().over(tied)))
+               .filter(F.col("_pos").isNull() | (F.col("_pos") <= room)))
+    return (top.select("title", "isbn", F.col("total_ordered").cast("double").alias("approx_total"))
+            .orderBy(F.col("approx_total").desc(), "isbn"))

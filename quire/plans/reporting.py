@@ -56,3 +56,9 @@ def monthly_shipped_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_shipped_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_shipped_summary(read_clean_store(spark, folder))
+
+
+def approx_top_books(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Best sellers from local heavy hitters, verified exact when the bound allows."""
+    store = read_clean_store(spark, folder)
+    return ranking.approx_top_books(read_table(spark, folder, "order_line"), store, n)
