@@ -16,7 +16,21 @@ from quire.functions.text import full_match, zero_pad8
 from quire.operators.fold import fold_cart_lines
 from quire.operators.lookups import distinct_cart_lines
 from quire.schema import MONEY
-from quire.store import Store
+from quire.store import STORE_RULE_SQL, Store
+
+# Reference statements (DuckDB dialect).
+CONSOLIDATE_CARTS_SQL = """
+SELECT cart_seq, isbn, CAST(sum(quantity) AS BIGINT) AS quantity, count(*) AS line_count,
+       min(line_no) AS first_line_no
+FROM (SELECT DISTINCT cart_seq, line_no, customer_id, isbn, quantity FROM cart_line)
+GROUP BY cart_seq, isbn
+"""
+PRICE_CARTS_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT l.cart_seq, CAST(sum(l.quantity * coalesce(b.unit_price, 0)) AS DECIMAL(18,2)) AS charge
+FROM (SELECT DISTINCT cart_seq, line_no, isbn, quantity FROM cart_line) l
+LEFT JOIN clean_book b USING (isbn)
+GROUP BY l.cart_seq
+"""
 
 # Width of the cart_seq ranges numbered together when assigning order ids.
 ID_BUCKET = 1 << 20

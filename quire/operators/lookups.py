@@ -5,7 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.store import Store
+from quire.store import STORE_RULE_SQL, Store
+
+# Reference statements (DuckDB dialect).
+CUSTOMERS_EXIST_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT DISTINCT c.customer_id,
+       c.customer_id IN (SELECT customer_id FROM clean_customer) AS found
+FROM cart_line c
+"""
+CHECK_AVAILABILITY_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT l.cart_seq, l.line_no, l.isbn, l.quantity, b.no_of_copies,
+       coalesce(b.isbn IS NOT NULL AND coalesce(b.no_of_copies, 0) >= l.quantity, false)
+         AS available
+FROM (SELECT DISTINCT cart_seq, line_no, isbn, quantity FROM cart_line) l
+LEFT JOIN clean_book b USING (isbn)
+"""
+LOOKUP_PRICES_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT i.isbn, CAST(coalesce(b.unit_price, 0) AS DECIMAL(18,2)) AS unit_price
+FROM (SELECT DISTINCT isbn FROM cart_line) i LEFT JOIN clean_book b USING (isbn)
+"""
+OPEN_ORDERS_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT order_id, shipping_status, charge, customer_id FROM clean_orders
+WHERE shipping_status = 'N' AND order_id IN (SELECT order_id FROM order_alteration)
+"""
+SHIPPING_STATE_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT r.order_id, o.shipping_status,
+       CASE WHEN o.order_id IS NULL THEN 'not_found'
+            WHEN o.shipping_status = 'Y' THEN 'already_shipped' ELSE 'open' END AS state
+FROM (SELECT DISTINCT order_id FROM shipment_request) r LEFT JOIN clean_orders o USING (order_id)
+"""
+ORDER_QUANTITY_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT o.order_id, CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS quantity_sum
+FROM clean_orders o LEFT JOIN clean_lines l USING (order_id)
+WHERE o.order_id IN (SELECT order_id FROM shipment_request)
+GROUP BY o.order_id
+"""
+ORDER_LINES_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY isbn) AS INTEGER)
+         AS book_no, isbn, quantity
+FROM clean_lines
+"""
+UNSHIPPABLE_OPEN_ORDERS_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT o.order_id, o.order_date, o.customer_id, count(l.isbn) AS line_count,
+       CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS quantity_sum
+FROM clean_orders o LEFT JOIN clean_lines l USING (order_id)
+WHERE o.shipping_status = 'N'
+GROUP BY o.order_id, o.order_date, o.customer_id
+HAVING coalesce(max(CASE WHEN l.quantity >= 1 THEN 1 ELSE 0 END), 0) = 0
+"""
 
 
 def distinct_cart_lines(cart_line: DataFrame) -> DataFrame:

@@ -19,6 +19,47 @@ from quire.functions.text import full_match
 from quire.schema import FOREIGN_KEYS, NULLABLE, PRIMARY_KEYS, TEXT_WIDTHS
 from quire.store import Store
 
+# Reference statements (DuckDB dialect), over the tables as stored.
+CHECK_PRIMARY_KEYS_SQL = """
+SELECT 'book' AS table_name, isbn AS key_value, count(*) AS row_count FROM book
+WHERE isbn IS NOT NULL GROUP BY isbn HAVING count(*) > 1
+UNION ALL
+SELECT 'book_author', isbn || '|' || author_name, count(*) FROM book_author
+WHERE isbn IS NOT NULL AND author_name IS NOT NULL GROUP BY isbn, author_name
+HAVING count(*) > 1
+UNION ALL
+SELECT 'customer_account', customer_id, count(*) FROM customer_account
+WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'book_order', order_id, count(*) FROM book_order
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+UNION ALL
+SELECT 'order_line', order_id || '|' || isbn, count(*) FROM order_line
+WHERE order_id IS NOT NULL AND isbn IS NOT NULL GROUP BY order_id, isbn HAVING count(*) > 1
+"""
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'book_author' AS table_name, 'isbn' AS column_name, isbn AS key_value,
+       count(*) AS row_count
+FROM book_author WHERE isbn IS NOT NULL AND isbn NOT IN (SELECT isbn FROM book
+                                                         WHERE isbn IS NOT NULL)
+GROUP BY isbn
+UNION ALL
+SELECT 'book_order', 'customer_id', customer_id, count(*) FROM book_order
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM customer_account
+                          WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+UNION ALL
+SELECT 'order_line', 'order_id', order_id, count(*) FROM order_line
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM book_order
+                                                WHERE order_id IS NOT NULL)
+GROUP BY order_id
+UNION ALL
+SELECT 'order_line', 'isbn', isbn, count(*) FROM order_line
+WHERE isbn IS NOT NULL AND isbn NOT IN (SELECT isbn FROM book WHERE isbn IS NOT NULL)
+GROUP BY isbn
+"""
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -14,7 +14,30 @@ from pyspark.sql import functions as F
 
 from quire.functions.formats import positive_int
 from quire.operators.reports import book_sales, isbn_totals
-from quire.store import Store
+from quire.store import STORE_RULE_SQL, Store
+
+_SALES_CTE = """,
+totals AS (SELECT isbn, CAST(sum(quantity) AS BIGINT) AS total_ordered
+           FROM clean_lines GROUP BY isbn),
+sales AS (SELECT b.title, b.isbn, t.total_ordered FROM totals t JOIN clean_book b USING (isbn))
+"""
+# Reference statements (DuckDB dialect) of the rankings with n = 15.
+TOP_BOOKS_WITH_TIES_SQL = "WITH" + STORE_RULE_SQL + _SALES_CTE + """
+SELECT title, isbn, total_ordered FROM sales
+WHERE total_ordered >= (SELECT min(total_ordered) FROM
+        (SELECT total_ordered FROM totals WHERE total_ordered IS NOT NULL
+         ORDER BY total_ordered DESC LIMIT 15))
+"""
+TOP_BOOKS_EXACT_SQL = "WITH" + STORE_RULE_SQL + _SALES_CTE + """
+SELECT title, isbn, total_ordered FROM sales WHERE total_ordered IS NOT NULL
+ORDER BY total_ordered DESC, title ASC NULLS LAST, isbn LIMIT 15
+"""
+TOP_BOOKS_DENSE_SQL = "WITH" + STORE_RULE_SQL + _SALES_CTE + """
+SELECT title, isbn, total_ordered FROM
+  (SELECT *, dense_rank() OVER (ORDER BY total_ordered DESC) AS r
+   FROM sales WHERE total_ordered IS NOT NULL)
+WHERE r <= 15
+"""
 
 
 def report_order() -> list[Column]:
@@ -37,9 +60,8 @@ def total_histogram(totals: DataFrame) -> DataFrame:
 def with_ties_threshold(hist: DataFrame, n: int | Column) -> Column:
     """The least of the n highest totals (the least of all when fewer than n)."""
     n = n if isinstance(n, Column) else F.lit(n)
-    reached = hist.filter(F.col("n_at_least") >= n).agg(F.max("total_ordered"))
-    smallest = hist.agg(F.min("total_ordered"))
-    return F.coalesce(reached.scalar(), smallest.scalar())
+    reached = F.max(F.when(F.col("n_at_least") >= n, F.col("total_ordered")))
+    return hist.agg(F.coalesce(reached, F.min("total_ordered"))).scalar()
 
 
 def top_books_with_ties(store: Store, n: int) -> DataFrame:
@@ -59,8 +81,8 @@ def top_books_dense(store: Store, n: int) -> DataFrame:
     _check_n(n)
     sales = book_sales(store)
     hist = total_histogram(sales)
-    cut = F.coalesce(hist.filter(F.col("dense") == n).agg(F.max("total_ordered")).scalar(),
-                     hist.agg(F.min("total_ordered")).scalar())
+    cut = hist.agg(F.coalesce(F.max(F.when(F.col("dense") == n, F.col("total_ordered"))),
+                              F.min("total_ordered"))).scalar()
     return sales.filter(F.col("total_ordered") >= cut).orderBy(*report_order())
 
 

@@ -7,14 +7,35 @@ from pyspark.sql import functions as F
 
 from quire.functions.formats import is_month, iso_date
 from quire.schema import DEFAULT_STORED_DATE, MONEY_SUM
-from quire.store import Store
+from quire.store import STORE_RULE_SQL, Store
 
-# Copies ordered per book, as a statement over the cleaned tables.
-BOOK_SALES_SQL = """
+# Reference statements (DuckDB dialect) of what the reports return.
+BOOK_SALES_SQL = "WITH" + STORE_RULE_SQL + """
 SELECT b.title, b.isbn, t.total_ordered
-FROM (SELECT isbn, CAST(SUM(quantity) AS BIGINT) AS total_ordered
-      FROM order_line GROUP BY isbn) t
-JOIN book b ON b.isbn = t.isbn
+FROM (SELECT isbn, CAST(sum(quantity) AS BIGINT) AS total_ordered
+      FROM clean_lines GROUP BY isbn) t
+JOIN clean_book b USING (isbn)
+"""
+LATEST_ORDER_DATE_SQL = "SELECT max(order_date) AS latest_date FROM book_order"
+MONTHLY_SHIPPED_SUMMARY_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS order_count,
+       CAST(sum(charge) AS DECIMAL(28,2)) AS total_charge
+FROM clean_orders WHERE shipping_status = 'Y' GROUP BY 1
+"""
+MONTHLY_SHIPPED_ORDERS_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT q.seq, o.order_id, o.customer_id, o.order_date, o.charge
+FROM query_request q JOIN clean_orders o
+  ON o.shipping_status = 'Y' AND strftime(o.order_date, '%Y-%m') = q.value
+WHERE q.kind = 'month' AND regexp_full_match(q.value, '[0-9]{4}-[0-9]{2}')
+"""
+MONTHLY_SHIPPED_TOTAL_SQL = "WITH" + STORE_RULE_SQL + """,
+months AS (
+  SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS n, sum(charge) AS total
+  FROM clean_orders WHERE shipping_status = 'Y' GROUP BY 1)
+SELECT q.seq, q.value AS month, coalesce(m.n, 0) AS order_count,
+       CAST(m.total AS DECIMAL(28,2)) AS total_charge
+FROM query_request q LEFT JOIN months m ON m.month = q.value
+WHERE q.kind = 'month' AND regexp_full_match(q.value, '[0-9]{4}-[0-9]{2}')
 """
 
 

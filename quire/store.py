@@ -72,3 +72,32 @@ def read_store(spark: SparkSession, folder: str) -> Store:
 def read_clean_store(spark: SparkSession, folder: str) -> Store:
     """Read the store of ``folder`` under the store rule."""
     return read_store(spark, folder).clean()
+
+
+# The store rule as SQL common table expressions over the five stored tables
+# (identical rows once; keys held by differing rows dropped). Reference
+# statements of the queries start with ``WITH`` + this text.
+STORE_RULE_SQL = """
+clean_book AS (
+  SELECT isbn, min(title) AS title, min(unit_price) AS unit_price,
+         min(no_of_copies) AS no_of_copies
+  FROM (SELECT DISTINCT isbn, title, unit_price, no_of_copies FROM book)
+  GROUP BY isbn HAVING count(*) = 1),
+clean_book_author AS (SELECT DISTINCT isbn, author_name FROM book_author),
+clean_customer AS (
+  SELECT customer_id, min(name) AS name, min(shipping_address) AS shipping_address,
+         min(credit_card_no) AS credit_card_no
+  FROM (SELECT DISTINCT customer_id, name, shipping_address, credit_card_no
+        FROM customer_account)
+  GROUP BY customer_id HAVING count(*) = 1),
+clean_orders AS (
+  SELECT order_id, min(order_date) AS order_date, min(shipping_status) AS shipping_status,
+         min(charge) AS charge, min(customer_id) AS customer_id
+  FROM (SELECT DISTINCT order_id, order_date, shipping_status, charge, customer_id
+        FROM book_order)
+  GROUP BY order_id HAVING count(*) = 1),
+clean_lines AS (
+  SELECT order_id, isbn, min(quantity) AS quantity
+  FROM (SELECT DISTINCT order_id, isbn, quantity FROM order_line)
+  GROUP BY order_id, isbn HAVING count(*) = 1)
+"""
