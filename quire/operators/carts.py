@@ -66,13 +66,16 @@ def cart_lines_with_customer(cart_line: DataFrame) -> DataFrame:
                     F.min_by("customer_id", "line_no").over(cart).alias("customer_id")))
 
 
-def admit_cart_lines(store: Store, cart_line: DataFrame, strict: bool = False) -> DataFrame:
+def admit_cart_lines(store: Store, cart_line: DataFrame, strict: bool = False,
+                     hot_lines: int | None = None, chunk_lines: int | None = None) -> DataFrame:
     """Decide every cart line; first match wins.
 
     ``unknown_customer`` (whole cart), ``unknown_book``, ``bad_quantity``
     (strict only: quantity <= 0), ``insufficient_stock``, else ``applied``.
     Returns cart_seq, line_no, customer_id, isbn, quantity, outcome and
-    stock_before (the stock the line was judged against).
+    stock_before (the stock the line was judged against). ISBNs with more
+    than ``hot_lines`` lines are admitted in parallel chunks (default: the
+    fold's threshold).
     """
     lines = cart_lines_with_customer(cart_line)
     customers = store.customer_account.select("customer_id", F.lit(True).alias("_cust"))
@@ -84,7 +87,8 @@ def admit_cart_lines(store: Store, cart_line: DataFrame, strict: bool = False) -
         pre = pre.when(F.col("quantity") <= 0, "bad_quantity")
     events = (lines.join(customers, "customer_id", "left").join(books, "isbn", "left")
               .withColumn("pre", pre))
-    decided = fold_cart_lines(events, strict)
+    split = {k: v for k, v in (("hot_lines", hot_lines), ("chunk_lines", chunk_lines)) if v}
+    decided = fold_cart_lines(events, strict, **split)
     return (events.drop("pre", "_cust", "_book", "stock").join(decided, ["cart_seq", "line_no"])
             .select("cart_seq", "line_no", "customer_id", "isbn", "quantity", "outcome",
                     "stock_before"))

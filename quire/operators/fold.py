@@ -25,6 +25,14 @@ from pyspark.sql import functions as F
 from quire.session import ship_package
 
 CART_FOLD_SCHEMA = ("cart_seq long, line_no long, outcome string, stock_before long")
+# An ISBN with more cart lines than this is admitted in parallel chunks.
+HOT_LINES = 1_000_000
+# Target lines per chunk, and the most chunks one ISBN is split into.
+CHUNK_LINES = 50_000
+MAX_CHUNKS = 1 << 16
+# Widest stock range (values) for which chunk stock-after tables are built;
+# wider ranges use the sequential fold.
+MAX_DOMAIN = 1 << 16
 ALTER_FOLD_SCHEMA = ("seq long, outcome string, quantity_after long, copies_after long")
 
 
@@ -44,19 +52,9 @@ def _nullable_ints(s: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return values, isnull
 
 
-def fold_cart_lines(events: DataFrame, strict: bool) -> DataFrame:
-    """Admit cart lines in cart order, per ISBN.
-
-    ``events``: isbn, cart_seq, line_no, quantity, stock (the book's stored
-    stock, may be NULL) and pre (an outcome already decided, or NULL). Lines
-    with ``pre`` set pass through without touching stock.
-
-    Default rule: each line is judged against the stock as it stood before
-    its cart, and the cart's applied quantities leave stock together after
-    the cart. Strict rule: each line is judged against the running stock and
-    an applied line lowers it at once. NULL stock is judged as 0 and stays
-    NULL. Emits outcome and the stock each line was judged against.
-    """
+def _cart_runner(strict: bool):
+    """The sequential admission state machine over rows sorted by
+    (isbn, cart_seq, line_no); stock is taken from the first row of an ISBN."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur_isbn = None
@@ -71,7 +69,6 @@ def fold_cart_lines(events: DataFrame, strict: bool) -> DataFrame:
             carts = pdf["cart_seq"].to_numpy()
             qty, qty_null = _nullable_ints(pdf["quantity"])
             st0, st0_null = _nullable_ints(pdf["stock"])
-            pre = pdf["pre"].to_numpy()
             outcome = np.empty(n, dtype=object)
             judged = np.zeros(n, dtype="int64")
             judged_null = np.zeros(n, dtype=bool)
@@ -86,10 +83,6 @@ def fold_cart_lines(events: DataFrame, strict: bool) -> DataFrame:
                     pending = 0
                     cur_cart = carts[i]
                     before_cart = stock
-                if pre[i] is not None:
-                    outcome[i] = pre[i]
-                    judged_null[i] = True
-                    continue
                 basis = stock if strict else before_cart
                 judged[i] = basis
                 judged_null[i] = stock_null
@@ -110,9 +103,146 @@ def fold_cart_lines(events: DataFrame, strict: bool) -> DataFrame:
                 "stock_before": _as_nullable(judged, judged_null),
             })
 
+    return run
+
+
+def fold_cart_lines(events: DataFrame, strict: bool, hot_lines: int = HOT_LINES,
+                    chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Admit cart lines in cart order, per ISBN.
+
+    ``events``: isbn, cart_seq, line_no, quantity, stock (the book's stored
+    stock, may be NULL) and pre (an outcome already decided, or NULL). Lines
+    with ``pre`` set keep it and touch no stock.
+
+    Default rule: each line is judged against the stock as it stood before
+    its cart, and the cart's applied quantities leave stock together after
+    the cart. Strict rule: each line is judged against the running stock and
+    an applied line lowers it at once. NULL stock is judged as 0 and stays
+    NULL. Emits outcome and the stock each line was judged against.
+
+    Plan: decided lines and books with NULL stock need no state and are plain
+    expressions. ISBNs with more than ``hot_lines`` lines are split into
+    cart_seq chunks (``split_hot_admission``); the rest stream through the
+    sorted per-ISBN fold.
+    """
     cols = events.select("isbn", "cart_seq", "line_no", "quantity",
                          F.col("stock").cast("long").alias("stock"), "pre")
-    return _sorted_by_isbn(cols, ["cart_seq", "line_no"]).mapInPandas(run, CART_FOLD_SCHEMA)
+    decided = cols.filter(F.col("pre").isNotNull()).select(
+        "cart_seq", "line_no", F.col("pre").alias("outcome"),
+        F.lit(None).cast("long").alias("stock_before"))
+    live = cols.filter(F.col("pre").isNull()).drop("pre")
+    no_stock = live.filter(F.col("stock").isNull()).select(
+        "cart_seq", "line_no",
+        F.when(F.col("quantity") <= 0, "applied").otherwise("insufficient_stock").alias("outcome"),
+        F.lit(None).cast("long").alias("stock_before"))
+    stocked = live.filter(F.col("stock").isNotNull())
+    stats = (stocked.groupBy("isbn").agg(
+        F.count("*").alias("_lines"), F.min("cart_seq").alias("_seq_lo"),
+        F.max("cart_seq").alias("_seq_hi"), F.first("stock").alias("_s0"),
+        F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(0)).alias("_neg"))
+        .withColumn("_lo", F.least(F.col("_s0"), F.lit(0)))
+        .withColumn("_hi", F.greatest(F.col("_s0"), F.lit(0)) + F.col("_neg")))
+    # Hot ISBNs: more than hot_lines lines each, so at most (lines / hot_lines)
+    # of them; this bound is what makes broadcasting the list safe.
+    hot = (stats.filter((F.col("_lines") > hot_lines)
+                        & (F.col("_hi") - F.col("_lo") + 1 <= MAX_DOMAIN))
+           .select("isbn", "_lines", "_seq_lo", "_seq_hi", "_lo", "_hi"))
+    cold = stocked.join(F.broadcast(hot.select("isbn")), "isbn", "left_anti")
+    ship_package(events.sparkSession)
+    folded = _sorted_by_isbn(cold, ["cart_seq", "line_no"]).mapInPandas(_cart_runner(strict),
+                                                                         CART_FOLD_SCHEMA)
+    split = split_hot_admission(stocked.join(F.broadcast(hot), "isbn"), strict, chunk_lines)
+    return decided.unionByName(no_stock).unionByName(folded).unionByName(split)
+
+
+def _chunk_transfer(strict: bool):
+    """Per chunk: stock after the chunk for every starting stock in [lo, hi]."""
+
+    def transfer(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["cart_seq", "line_no"])
+        lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
+        start = np.arange(lo, hi + 1, dtype="int64")
+        s = start.copy()
+        carts = pdf["cart_seq"].to_numpy()
+        qty, qty_null = _nullable_ints(pdf["quantity"])
+        i, n = 0, len(pdf)
+        while i < n:
+            j = i
+            while j < n and carts[j] == carts[i]:
+                j += 1
+            if strict:
+                for k in range(i, j):
+                    if not qty_null[k]:
+                        s = np.where(s >= qty[k], s - qty[k], s)
+            else:
+                taken = np.zeros_like(s)
+                for k in range(i, j):
+                    if not qty_null[k]:
+                        taken += np.where(s >= qty[k], qty[k], 0)
+                s = s - taken
+            i = j
+        return pd.DataFrame({"isbn": [pdf["isbn"].iloc[0]], "_chunk": [int(pdf["_chunk"].iloc[0])],
+                             "_lo": [lo], "_after": [s]})
+
+    return transfer
+
+
+def _chain_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Starting stock of every chunk, from rows sorted by (isbn, chunk)."""
+    cur_isbn, stock = None, 0
+    for pdf in batches:
+        out_isbn, out_chunk, out_start = [], [], []
+        for isbn, chunk, lo, s0, after in zip(pdf["isbn"], pdf["_chunk"], pdf["_lo"], pdf["_s0"],
+                                              pdf["_after"]):
+            if isbn != cur_isbn:
+                cur_isbn, stock = isbn, int(s0)
+            out_isbn.append(isbn)
+            out_chunk.append(int(chunk))
+            out_start.append(stock)
+            stock = int(after[stock - int(lo)])
+        yield pd.DataFrame({"isbn": out_isbn, "_chunk": out_chunk, "_start": out_start})
+
+
+def split_hot_admission(hot_lines: DataFrame, strict: bool, chunk_lines: int = CHUNK_LINES
+                        ) -> DataFrame:
+    """Exact admission of very frequent ISBNs, split across tasks.
+
+    A chunk is a range of cart_seq (so carts never straddle chunks). Stock
+    stays within [min(S0, 0), max(S0, 0) + copies of negative lines]: a
+    positive line applies only when it fits, and other lines only raise
+    stock. Each chunk computes, in parallel, its stock-after table over that
+    range; one streamed pass chains the tables to find each chunk's starting
+    stock (constant work per chunk); each chunk then replays its lines from
+    its own start, in parallel.
+    """
+    chunks = hot_lines.withColumn(
+        "_chunk", F.floor((F.col("cart_seq") - F.col("_seq_lo")).cast("double")
+                          * F.least(F.ceil(F.col("_lines") / F.lit(chunk_lines)),
+                                    F.lit(MAX_CHUNKS)).cast("double")
+                          / (F.col("_seq_hi") - F.col("_seq_lo") + 1).cast("double")).cast("long"))
+    tables = (chunks.select("isbn", "_chunk", "cart_seq", "line_no", "quantity", "_lo", "_hi")
+              .groupBy("isbn", "_chunk")
+              .applyInPandas(_chunk_transfer(strict),
+                             "isbn string, _chunk long, _lo long, _after array<long>"))
+    first_stock = chunks.select("isbn", F.col("stock").alias("_s0")).distinct()
+    parts = int(hot_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = (tables.join(first_stock, "isbn")
+              .repartition(parts, "isbn").sortWithinPartitions("isbn", "_chunk")
+              .mapInPandas(_chain_starts, "isbn string, _chunk long, _start long"))
+    replay = (chunks.join(starts, ["isbn", "_chunk"])
+              .select("isbn", "_chunk", "cart_seq", "line_no", "quantity",
+                      F.col("_start").alias("stock")))
+    return replay.groupBy("isbn", "_chunk").applyInPandas(_replay_chunk(strict), CART_FOLD_SCHEMA)
+
+
+def _replay_chunk(strict: bool):
+    """Replay one chunk's lines from its starting stock."""
+    run = _cart_runner(strict)
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        return next(run(iter([pdf.sort_values(["cart_seq", "line_no"])])))
+
+    return replay
 
 
 def fold_alterations(events: DataFrame) -> DataFrame:

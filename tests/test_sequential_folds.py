@@ -38,6 +38,19 @@ def test_cart_admission_matches_sequential_model(spark, data_root, which, strict
     assert actual == expected
 
 
+@pytest.mark.parametrize("which", [0, 1])
+@pytest.mark.parametrize("strict", [False, True])
+def test_chunked_admission_of_frequent_books_matches_model(spark, data_root, which, strict):
+    folder = _folders(data_root)[which]
+    expected = model.admit(_pd(folder, "cart_line"), _clean(folder, "book"),
+                           _clean(folder, "customer_account"), strict)
+    store = read_clean_store(spark, folder)
+    lines = read_table(spark, folder, "cart_line")
+    got = carts.admit_cart_lines(store, lines, strict, hot_lines=3, chunk_lines=2).collect()
+    actual = {(r.cart_seq, r.line_no): (r.outcome, r.stock_before) for r in got}
+    assert actual == expected
+
+
 @pytest.mark.parametrize("which", [0, 1])
 @pytest.mark.parametrize("strict", [False, True])
 def test_alterations_match_sequential_model(spark, data_root, which, strict):
