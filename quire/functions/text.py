@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020, which the loader strips from both ends of a field.
@@ -42,3 +44,44 @@ def full_match(col: Column, regex: str) -> Column:
 def zero_pad8(n: Column) -> Column:
     """An order number written as 8 digits with leading zeros."""
     return F.format_string("%08d", n)
+
+
+# Largest number of distinct patterns evaluated as literal (precompiled) LIKE
+# expressions; larger batches use a join on the pattern column instead.
+MAX_LITERAL_PATTERNS = 20_000
+# Patterns evaluated per projection.
+PATTERNS_PER_PASS = 1000
+
+
+def pattern_matches(texts: DataFrame, text_col: str, patterns: DataFrame) -> DataFrame:
+    """Rows of ``texts`` joined to each pattern request they match.
+
+    ``patterns`` holds (seq, pattern). Matching is a whole-string,
+    case-insensitive SQL LIKE with a literal backslash; empty and NULL
+    patterns match nothing. A LIKE whose pattern is a column recompiles its
+    regular expression for every row, so the batch's distinct patterns
+    (checked against MAX_LITERAL_PATTERNS) become literal LIKE expressions,
+    each compiled once, evaluated in a few wide projections over ``texts``;
+    matches join back to the requests by pattern.
+    """
+    wanted = (patterns.filter(F.col("pattern").isNotNull() & (F.length("pattern") > 0))
+              .select("seq", F.lower("pattern").alias("_lp")))
+    distinct = wanted.select("_lp").distinct()
+    if distinct.count() > MAX_LITERAL_PATTERNS:
+        return (texts.join(F.broadcast(wanted),
+                           like_ci(F.col(text_col), F.col("_lp")))
+                .drop("_lp"))
+    values = sorted(r[0] for r in distinct.collect())
+    lowered = F.lower(F.col(text_col))
+    if len(values) > PATTERNS_PER_PASS:
+        texts = texts.persist()
+    frames = []
+    for i in range(0, len(values), PATTERNS_PER_PASS):
+        block = values[i:i + PATTERNS_PER_PASS]
+        hits = F.array_compact(F.array(*[
+            F.when(lowered.like(p.replace("\\", "\\\\")), F.lit(p)) for p in block]))
+        frames.append(texts.select("*", F.explode(hits).alias("_lp")))
+    if not frames:
+        return texts.limit(0).join(wanted.limit(0), F.lit(False)).drop("_lp")
+    found = reduce(lambda a, b: a.unionByName(b), frames)
+    return found.join(wanted, "_lp").drop("_lp")
