@@ -68,9 +68,7 @@ def pattern_matches(texts: DataFrame, text_col: str, patterns: DataFrame) -> Dat
               .select("seq", F.lower("pattern").alias("_lp")))
     distinct = wanted.select("_lp").distinct()
     if distinct.count() > MAX_LITERAL_PATTERNS:
-        return (texts.join(F.broadcast(wanted),
-                           like_ci(F.col(text_col), F.col("_lp")))
-                .drop("_lp"))
+        return texts.join(wanted, like_ci(F.col(text_col), F.col("_lp"))).drop("_lp")
     values = sorted(r[0] for r in distinct.collect())
     lowered = F.lower(F.col(text_col))
     if len(values) > PATTERNS_PER_PASS:

@@ -39,6 +39,9 @@ SELECT title, isbn, total_ordered FROM
 WHERE r <= 15
 """
 
+# Most distinct best-seller thresholds broadcast to the catalogue scan.
+MAX_BROADCAST_THRESHOLDS = 100_000
+
 
 def report_order() -> list[Column]:
     """Rank order of the reports: total descending, then title, then ISBN."""
@@ -141,8 +144,13 @@ def top_books_requests(store: Store, requests: DataFrame) -> DataFrame:
                           F.coalesce("_t", smallest).alias("threshold")))
     sales = book_sales(store).filter(F.col("total_ordered").isNotNull())
     floor = thresholds.agg(F.min("threshold")).scalar()
+    # One threshold per distinct requested n: broadcast it only when that
+    # count is known to be small.
+    thresholds = thresholds.persist()
+    if thresholds.count() <= MAX_BROADCAST_THRESHOLDS:
+        thresholds = F.broadcast(thresholds)
     lists = (sales.filter(F.col("total_ordered") >= floor)
-             .join(F.broadcast(thresholds), F.col("total_ordered") >= F.col("threshold"))
+             .join(thresholds, F.col("total_ordered") >= F.col("threshold"))
              .select("n", "title", "isbn", "total_ordered"))
     return (reqs.join(lists, "n").select("seq", "title", "isbn", "total_ordered")
             .orderBy(F.col("seq"), *report_order()))
