@@ -48,6 +48,17 @@ FEED_PARENTS = {"book_author.txt": [("isbn", "book.txt")],
 OUTCOME_COLUMNS = ["batch_id", "file", "line_no", "outcome", "reason"]
 
 
+def _present(stored: DataFrame, wanted: DataFrame, cols: list[str], flag: str) -> DataFrame:
+    """The ``wanted`` key values that some stored row holds, flagged.
+
+    The stored table is semi-joined with the feed's (few) distinct keys before
+    anything is de-duplicated, so a stored table is scanned once and never
+    shuffled whole.
+    """
+    return (stored.select(*cols).join(wanted.select(*cols).distinct(), cols, "left_semi")
+            .distinct().withColumn(flag, F.lit(True)))
+
+
 def _with_stored_flags(store: Store, feed_line: DataFrame) -> dict[str, DataFrame]:
     """Typed lines per file, flagged with whether their key and parents are stored."""
     tables = store.tables()
@@ -56,14 +67,12 @@ def _with_stored_flags(store: Store, feed_line: DataFrame) -> dict[str, DataFram
         table, _ = FEED_LAYOUT[file]
         key = FEED_KEYS[file]
         lines = typed_feed(feed_line, file)
-        stored = tables[table].select(*key).distinct().withColumn("_stored", F.lit(True))
-        lines = lines.join(stored, key, "left")
+        lines = lines.join(_present(tables[table], lines, key, "_stored"), key, "left")
         for col, pfile in FEED_PARENTS.get(file, []):
             ptable, _ = FEED_LAYOUT[pfile]
             pkey = FEED_KEYS[pfile][0]
-            parents = (tables[ptable].select(F.col(pkey).alias(col)).distinct()
-                       .withColumn(f"_pstored_{col}", F.lit(True)))
-            lines = lines.join(parents, col, "left")
+            parents = tables[ptable].select(F.col(pkey).alias(col))
+            lines = lines.join(_present(parents, lines, [col], f"_pstored_{col}"), col, "left")
         out[file] = lines
     return out
 
@@ -157,7 +166,8 @@ def decide_feed(store: Store, feed_line: DataFrame, mode: str = "stop_file"
     'stop_file' or 'quarantine'.
     """
     checkpoint_dir(feed_line.sparkSession)
-    flagged = _with_stored_flags(store, feed_line)
+    # The stored-key flags need the whole stored tables; compute them once.
+    flagged = {f: d.checkpoint() for f, d in _with_stored_flags(store, feed_line).items()}
     if mode == "quarantine":
         return _quarantine(flagged)
     if mode != "stop_file":
