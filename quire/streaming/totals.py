@@ -22,7 +22,8 @@ from quire.schema import MONEY_SUM
 from quire.session import new_output_location
 from quire.sources.tables import read_table
 from quire.store import unique_by_key
-from quire.streaming.common import VersionedTable, read_stream, run_available
+from quire.streaming.common import (VersionedTable, read_stream, run_available,
+                                     use_disk_backed_state)
 
 LINE_DELTA_SCHEMA = "isbn string, d_total long, d_valued long, d_lines long"
 LINE_STATE_SCHEMA = "quantity long, quantity_null boolean, ambiguous boolean"
@@ -80,6 +81,7 @@ def stream_book_sales(spark: SparkSession, folder: str, location: str | None = N
         if not totals.committed(batch_id):
             totals.commit(batch_id, _merge(totals.current(), batch, "isbn", cols))
 
+    use_disk_backed_state(spark)
     lines = read_stream(spark, folder, "order_line")
     deltas = (lines.groupBy("order_id", "isbn")
               .applyInPandasWithState(_line_deltas, LINE_DELTA_SCHEMA, LINE_STATE_SCHEMA,
@@ -144,6 +146,7 @@ def stream_monthly_shipped_summary(spark: SparkSession, folder: str,
         if not report.committed(batch_id):
             report.commit(batch_id, _merge(report.current(), batch, "month", cols))
 
+    use_disk_backed_state(spark)
     orders = (read_stream(spark, folder, "book_order")
               .select("order_id", "order_date", "shipping_status",
                       (F.col("charge") * 100).cast("long").alias("cents"), "customer_id"))
