@@ -119,7 +119,22 @@ def _quarantine(flagged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return decided
 
 
-def _stop_file_pass(flagged: dict[str, DataFrame], previous: dict[str, DataFrame] | None
+def _key_columns(file: str) -> list:
+    """A file's key as two text columns (k1, k2), so all files share one schema."""
+    key = FEED_KEYS[file]
+    return [F.col(key[0]).alias("k1"),
+            (F.col(key[1]) if len(key) > 1 else F.lit(None).cast("string")).alias("k2")]
+
+
+def _loaded_union(decided: dict[str, DataFrame]) -> DataFrame:
+    """Loaded lines of every file: file, batch_id, line_no, k1, k2."""
+    return reduce(lambda a, b: a.unionByName(b), [
+        d.filter(F.col("outcome") == "loaded")
+        .select(F.lit(f).alias("file"), "batch_id", "line_no", *_key_columns(f))
+        for f, d in decided.items()])
+
+
+def _stop_file_pass(flagged: dict[str, DataFrame], previous: DataFrame | None
                     ) -> dict[str, DataFrame]:
     decided: dict[str, DataFrame] = {}
     loaded: dict[str, DataFrame] = {}
@@ -129,8 +144,10 @@ def _stop_file_pass(flagged: dict[str, DataFrame], previous: dict[str, DataFrame
         same_key = Window.partitionBy("batch_id", *key).orderBy("line_no")
         lines = lines.withColumn("_again", F.row_number().over(same_key) > 1)
         if previous is not None:
-            before = (_loaded_keys(previous[file], file).groupBy(*key)
-                      .agg(F.min("batch_id").alias("_kbatch")))
+            renamed = [F.col("k1").alias(key[0])] + ([F.col("k2").alias(key[1])]
+                                                      if len(key) > 1 else [])
+            before = (previous.filter(F.col("file") == file).select(*renamed, "batch_id")
+                      .groupBy(*key).agg(F.min("batch_id").alias("_kbatch")))
             lines = lines.join(before, key, "left")
             earlier_batch = F.coalesce(F.col("_kbatch") < F.col("batch_id"), F.lit(False))
         else:
@@ -147,17 +164,11 @@ def _stop_file_pass(flagged: dict[str, DataFrame], previous: dict[str, DataFrame
                    .when(F.col("line_no") == F.col("_stop"), "rejected").otherwise("skipped"))
         out = (lines.withColumn("outcome", outcome)
                .withColumn("reason", F.when(F.col("outcome") == "rejected", F.col("_reason"))))
-        decided[file] = out.checkpoint()
+        decided[file] = out.persist()
         loaded[file] = _loaded_keys(decided[file], file)
     return decided
 
 
-def _loaded_ids(decided: dict[str, DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b),
-                  [d.filter(F.col("outcome") == "loaded").select("file", "batch_id", "line_no")
-                   for d in decided.values()])
-
-
 def decide_feed(store: Store, feed_line: DataFrame, mode: str = "stop_file"
                 ) -> dict[str, DataFrame]:
     """Per feed file: its lines with typed columns, ``outcome`` and ``reason``.
@@ -172,14 +183,20 @@ def decide_feed(store: Store, feed_line: DataFrame, mode: str = "stop_file"
         return _quarantine(flagged)
     if mode != "stop_file":
         raise ValueError(f"unknown load mode {mode!r}")
+    # Each pass reads only the checkpointed flags and the previous pass's
+    # checkpointed loaded lines, so lineage never grows across passes.
     previous = None
     while True:
         decided = _stop_file_pass(flagged, previous)
+        now = _loaded_union(decided).checkpoint()
         if previous is not None:
-            now, before = _loaded_ids(decided), _loaded_ids(previous)
-            if now.exceptAll(before).isEmpty() and before.exceptAll(now).isEmpty():
+            ids = ["file", "batch_id", "line_no"]
+            a, b = now.select(*ids), previous.select(*ids)
+            if a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty():
                 return decided
-        previous = decided
+        for frame in decided.values():
+            frame.unpersist()
+        previous = now
 
 
 def feed_outcomes(decided: dict[str, DataFrame]) -> DataFrame:
