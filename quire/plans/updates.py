@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import alterations, carts, shipments
+from quire.plans import buckets
 from quire.plans.publish import (Output, input_store_paths, read_published_store,
                                  read_store_paths)
 from quire.schema import DEFAULT_STORED_DATE, MONEY
@@ -59,8 +60,11 @@ def place_orders_run(spark: SparkSession, paths: dict, cart_line: DataFrame, as_
     admitted = spark.read.parquet(admitted_path)
     ids_path = out.write("order_ids", carts.assign_order_ids(admitted, store.book_order))
     ids = spark.read.parquet(ids_path)
-    headers = out.write("new_orders", carts.placed_order_headers(clean, admitted, ids, as_of))
-    lines = out.write("new_lines", carts.placed_order_lines(admitted, ids))
+    tables, headers = buckets.append_rows(
+        spark, out, "book_order", paths, carts.placed_order_headers(clean, admitted, ids, as_of),
+        "new_orders")
+    tables, lines = buckets.append_rows(spark, out, "order_line", tables,
+                                        carts.placed_order_lines(admitted, ids), "new_lines")
     taken = carts.applied_quantities(admitted)
     book = out.write("book", store.book.join(taken, "isbn", "left")
                      .withColumn("no_of_copies", (F.col("no_of_copies")
@@ -70,10 +74,7 @@ def place_orders_run(spark: SparkSession, paths: dict, cart_line: DataFrame, as_
     outcomes = out.write("outcomes", carts.line_outcomes(admitted, ids))
     manifest = {
         "job": "place_orders", "as_of": str(as_of), "strict": strict,
-        "tables": {"book": [book], "book_author": paths["book_author"],
-                   "customer_account": paths["customer_account"],
-                   "book_order": paths["book_order"] + [headers],
-                   "order_line": paths["order_line"] + [lines]},
+        "tables": {**tables, "book": [book]},
         "outputs": {"outcomes": outcomes, "admitted": admitted_path, "order_ids": ids_path,
                     "new_orders": headers, "new_lines": lines, "stock": stock},
     }
@@ -171,8 +172,9 @@ def alter_orders_run(spark: SparkSession, paths: dict, requests: DataFrame, as_o
                      out: Output, strict: bool = False) -> dict:
     """Apply alteration requests to the store ``paths``; returns the manifest.
 
-    Outputs: outcomes (per request), decisions. Rewrites book (stock),
-    book_order (charge and date) and order_line (quantities).
+    Outputs: outcomes (per request), decisions. Rewrites book (stock) and
+    the buckets of book_order (charge, date) and order_line (quantities) that
+    hold a changed order (``quire.plans.buckets``).
     """
     done = out.published()
     if done:
@@ -188,26 +190,34 @@ def alter_orders_run(spark: SparkSession, paths: dict, requests: DataFrame, as_o
                                  (F.col("no_of_copies") - F.coalesce("added", F.lit(0))
                                   + F.coalesce("removed", F.lit(0))).cast("bigint"))
                      .select(*store.book.columns))
-    lines = out.write("order_line", store.order_line
-                      .join(alterations.line_moves(decided), ["order_id", "isbn"], "left")
-                      .withColumn("quantity", (F.col("quantity")
-                                               + F.coalesce("_delta", F.lit(0))).cast("bigint"))
-                      .select(*store.order_line.columns))
+    moved = alterations.line_moves(decided).persist()
+
+    def move_lines(rows: DataFrame) -> DataFrame:
+        return (rows.join(moved, ["order_id", "isbn"], "left")
+                .withColumn("quantity", (F.col("quantity")
+                                         + F.coalesce("_delta", F.lit(0))).cast("bigint"))
+                .select(*store.order_line.columns))
+
     repriced = alterations.reprice_orders(clean, decided, as_of).select(
         "order_id", F.col("charge").alias("_charge"), F.col("order_date").alias("_date"),
-        F.lit(True).alias("_changed"))
-    orders = out.write("book_order", store.book_order.join(repriced, "order_id", "left")
-                       .withColumn("charge", F.when(F.col("_changed"), F.col("_charge"))
-                                   .otherwise(F.col("charge")).cast(MONEY))
-                       .withColumn("order_date", F.when(F.col("_changed"), F.col("_date"))
-                                   .otherwise(F.col("order_date")))
-                       .select(*store.book_order.columns))
+        F.lit(True).alias("_changed")).persist()
+
+    def reprice(rows: DataFrame) -> DataFrame:
+        return (rows.join(repriced, "order_id", "left")
+                .withColumn("charge", F.when(F.col("_changed"), F.col("_charge"))
+                            .otherwise(F.col("charge")).cast(MONEY))
+                .withColumn("order_date", F.when(F.col("_changed"), F.col("_date"))
+                            .otherwise(F.col("order_date")))
+                .select(*store.book_order.columns))
+
+    tables = buckets.rewrite_changed(spark, out, "order_line", paths, store.order_line, moved,
+                                     move_lines)
+    tables = buckets.rewrite_changed(spark, out, "book_order", tables, store.book_order, repriced,
+                                     reprice)
     outcomes = out.write("outcomes", alterations.alteration_results(decided))
     manifest = {
         "job": "alter_orders", "as_of": str(as_of), "strict": strict,
-        "tables": {"book": [book], "book_author": paths["book_author"],
-                   "customer_account": paths["customer_account"],
-                   "book_order": [orders], "order_line": [lines]},
+        "tables": {**tables, "book": [book]},
         "outputs": {"outcomes": outcomes, "decisions": decided_path},
     }
     return out.publish(manifest)
@@ -278,22 +288,27 @@ def lines_after_alterations(spark: SparkSession, folder: str, as_of=None) -> Dat
 
 def ship_orders_run(spark: SparkSession, paths: dict, requests: DataFrame,
                     out: Output) -> dict:
-    """Apply shipment requests to the store ``paths``; rewrites book_order."""
+    """Apply shipment requests to the store ``paths``; rewrites the buckets of
+    book_order that hold a shipped order."""
     done = out.published()
     if done:
         return done
     store = read_store_paths(spark, paths)
     decided_path = out.write("outcomes", shipments.decide_shipments(store.clean(), requests))
     decided = spark.read.parquet(decided_path)
-    shipped = shipments.shipped_orders(decided).withColumn("_shipped", F.lit(True))
-    orders = out.write("book_order", store.book_order.join(shipped, "order_id", "left")
-                       .withColumn("shipping_status",
-                                   F.when(F.col("_shipped"), F.lit("Y"))
-                                   .otherwise(F.col("shipping_status")))
-                       .select(*store.book_order.columns))
+    shipped = shipments.shipped_orders(decided).withColumn("_shipped", F.lit(True)).persist()
+
+    def ship(rows: DataFrame) -> DataFrame:
+        return (rows.join(shipped, "order_id", "left")
+                .withColumn("shipping_status", F.when(F.col("_shipped"), F.lit("Y"))
+                            .otherwise(F.col("shipping_status")))
+                .select(*store.book_order.columns))
+
+    tables = buckets.rewrite_changed(spark, out, "book_order", paths, store.book_order, shipped,
+                                     ship)
     manifest = {
         "job": "ship_orders",
-        "tables": {**paths, "book_order": [orders]},
+        "tables": tables,
         "outputs": {"outcomes": decided_path},
     }
     return out.publish(manifest)
