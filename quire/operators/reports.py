@@ -121,3 +121,47 @@ def monthly_shipped_total(store: Store, requests: DataFrame) -> DataFrame:
     return (_month_requests(requests).join(summary, "month", "left")
             .select("seq", "month", F.coalesce("order_count", F.lit(0)).alias("order_count"),
                     "total_charge"))
+
+
+# Reference statements (DuckDB dialect) of the customer and author reports.
+CUSTOMER_SPEND_SQL = "WITH" + STORE_RULE_SQL + """
+SELECT o.customer_id, count(*) AS orders,
+       count(CASE WHEN o.shipping_status = 'Y' THEN 1 END) AS shipped_orders,
+       CAST(sum(CASE WHEN o.shipping_status = 'Y' THEN o.charge END) AS DECIMAL(28,2))
+         AS shipped_charge,
+       min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date
+FROM clean_orders o JOIN clean_customer c USING (customer_id)
+GROUP BY o.customer_id
+"""
+AUTHOR_SALES_SQL = "WITH" + STORE_RULE_SQL + """,
+sales AS (SELECT t.isbn, t.total FROM
+            (SELECT isbn, sum(quantity) AS total FROM clean_lines GROUP BY isbn) t
+          JOIN clean_book USING (isbn))
+SELECT a.author_name, count(*) AS books, CAST(sum(s.total) AS BIGINT) AS total_ordered
+FROM clean_book_author a JOIN sales s USING (isbn)
+WHERE a.author_name IS NOT NULL
+GROUP BY a.author_name
+"""
+
+
+def customer_spend(store: Store) -> DataFrame:
+    """Per customer with orders: order count, shipped orders, shipped revenue
+    (NULL when no charge is summed) and first and last order dates."""
+    shipped = F.col("shipping_status") == "Y"
+    return (store.book_order.join(store.customer_account.select("customer_id"), "customer_id")
+            .groupBy("customer_id")
+            .agg(F.count("*").alias("orders"),
+                 F.count(F.when(shipped, 1)).alias("shipped_orders"),
+                 F.sum(F.when(shipped, F.col("charge"))).cast(MONEY_SUM).alias("shipped_charge"),
+                 F.min("order_date").alias("first_order_date"),
+                 F.max("order_date").alias("last_order_date")))
+
+
+def author_sales(store: Store) -> DataFrame:
+    """Copies ordered per author: every book's total credited to each of its
+    named authors; ``books`` counts the author's books with lines."""
+    sales = isbn_totals(store.order_line).join(store.book.select("isbn"), "isbn")
+    authors = store.book_author.filter(F.col("author_name").isNotNull())
+    return (authors.join(sales, "isbn").groupBy("author_name")
+            .agg(F.count("*").alias("books"),
+                 F.sum("total_ordered").cast("bigint").alias("total_ordered")))

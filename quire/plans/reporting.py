@@ -62,3 +62,11 @@ def approx_top_books(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -
     """Best sellers from local heavy hitters, verified exact when the bound allows."""
     store = read_clean_store(spark, folder)
     return ranking.approx_top_books(read_table(spark, folder, "order_line"), store, n)
+
+
+def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_spend(read_clean_store(spark, folder))
+
+
+def author_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.author_sales(read_clean_store(spark, folder))
