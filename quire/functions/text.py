@@ -71,8 +71,6 @@ def pattern_matches(texts: DataFrame, text_col: str, patterns: DataFrame) -> Dat
         return texts.join(wanted, like_ci(F.col(text_col), F.col("_lp"))).drop("_lp")
     values = sorted(r[0] for r in distinct.collect())
     lowered = F.lower(F.col(text_col))
-    if len(values) > PATTERNS_PER_PASS:
-        texts = texts.persist()
     frames = []
     for i in range(0, len(values), PATTERNS_PER_PASS):
         block = values[i:i + PATTERNS_PER_PASS]

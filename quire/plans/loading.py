@@ -75,6 +75,8 @@ def load_feed_run(spark: SparkSession, folder: str, location: str, mode: str = "
     for file, (table, _) in FEED_LAYOUT.items():
         feed_load.loaded_rows(decided, file).filter(chosen).write.partitionBy("batch_id") \
             .parquet(f"{attempt}/{table}")
+    for frame in decided.values():
+        frame.unpersist()
     for b in pending:
         part = f"batch_id={b}"
         marker = {"batch_id": b, "mode": mode, "base": attempt,

@@ -214,6 +214,8 @@ def alter_orders_run(spark: SparkSession, paths: dict, requests: DataFrame, as_o
                                      move_lines)
     tables = buckets.rewrite_changed(spark, out, "book_order", tables, store.book_order, repriced,
                                      reprice)
+    moved.unpersist()
+    repriced.unpersist()
     outcomes = out.write("outcomes", alterations.alteration_results(decided))
     manifest = {
         "job": "alter_orders", "as_of": str(as_of), "strict": strict,
@@ -306,6 +308,7 @@ def ship_orders_run(spark: SparkSession, paths: dict, requests: DataFrame,
 
     tables = buckets.rewrite_changed(spark, out, "book_order", paths, store.book_order, shipped,
                                      ship)
+    shipped.unpersist()
     manifest = {
         "job": "ship_orders",
         "tables": tables,

@@ -12,9 +12,13 @@ OUTPUT_DIR_CONF = "spark.quire.outputDir"
 
 
 def build_session(master: str = "local[*]", app: str = "quire",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the settings every job assumes: UTC, ANSI, adaptive execution."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings every job assumes: UTC, ANSI, adaptive
+    execution. ``driver_memory`` applies when this call starts the JVM (in
+    local mode the driver JVM also runs the tasks)."""
     builder = (SparkSession.builder.master(master).appName(app)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.ansi.enabled", "true")
