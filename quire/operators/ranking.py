@@ -146,6 +146,7 @@ def top_books_requests(store: Store, requests: DataFrame) -> DataFrame:
     floor = thresholds.agg(F.min("threshold")).scalar()
     # One threshold per distinct requested n: broadcast it only when that
     # count is known to be small.
+    thresholds = thresholds.checkpoint()
     if thresholds.count() <= MAX_BROADCAST_THRESHOLDS:
         thresholds = F.broadcast(thresholds)
     lists = (sales.filter(F.col("total_ordered") >= floor)
