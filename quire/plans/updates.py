@@ -48,7 +48,7 @@ def place_orders_run(spark: SparkSession, paths: dict, cart_line: DataFrame, as_
     """Place every cart of ``cart_line`` on the store ``paths``; returns the manifest.
 
     Outputs: outcomes (per cart line), admitted, order_ids, new_orders,
-    new_lines, stock. New headers and lines are appended as new parts of
+    new_lines. New headers and lines are appended as new parts of
     book_order and order_line; book is rewritten with the new stock.
     """
     done = out.published()
@@ -70,13 +70,12 @@ def place_orders_run(spark: SparkSession, paths: dict, cart_line: DataFrame, as_
                      .withColumn("no_of_copies", (F.col("no_of_copies")
                                                   - F.coalesce("placed", F.lit(0))).cast("bigint"))
                      .drop("placed").select(*store.book.columns))
-    stock = out.write("stock", carts.stock_after_orders(clean, admitted))
     outcomes = out.write("outcomes", carts.line_outcomes(admitted, ids))
     manifest = {
         "job": "place_orders", "as_of": str(as_of), "strict": strict,
         "tables": {**tables, "book": [book]},
         "outputs": {"outcomes": outcomes, "admitted": admitted_path, "order_ids": ids_path,
-                    "new_orders": headers, "new_lines": lines, "stock": stock},
+                    "new_orders": headers, "new_lines": lines},
     }
     return out.publish(manifest)
 
