@@ -11,6 +11,8 @@ from quire.session import checkpoint_dir, ship_package
 
 #: Texts handed to Python code at once, so that a batch of long texts stays small.
 TEXTS_AT_ONCE = 256
+#: Whether Spark removes a query's shuffle files as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,10 +33,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     This cuts the lineage: what follows reads files that outlive any executor.
+    Shuffle files of the write are of no more use after it, and are removed.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/quire-llm/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

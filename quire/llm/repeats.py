@@ -164,7 +164,7 @@ def earlier_parts(strings: list[bytes], ids: np.ndarray, length: int) -> list[tu
 
 
 def compare_contexts(distinct: DataFrame, length: int) -> DataFrame:
-    """``context_gram, of, parts`` for contexts that share a string with one of an earlier document."""
+    """``gram, context, first_id, parts``: the parts that an earlier document has in another context."""
     def compare(batches):
         held = None
         for batch in itertools.chain((b for whole in batches for b in slices([whole], TOGETHER)), [None]):
@@ -175,21 +175,20 @@ def compare_contexts(distinct: DataFrame, length: int) -> DataFrame:
             # The last gram may go on in the next batch.
             whole = len(gram) if batch is None else int(np.searchsorted(gram, gram[-1]))
             held = table.slice(whole).combine_chunks().to_batches()[0] if whole < len(gram) else None
+            table = table.slice(0, whole)
             _, places, counts = np.unique(gram[:whole], return_inverse=True, return_counts=True)
-            table = table.slice(0, whole).filter(pa.array(counts[places] > 1))
-            if not table.num_rows:
-                continue
-            parts: dict[int, list] = {}
-            for row, a, b in earlier_parts(table.column("bytes").to_pylist(), table.column("first_id").to_numpy(), length):
-                parts.setdefault(row, []).append({"a": a, "b": b})
-            rows = pa.array(list(parts), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [table.column("gram").take(rows).combine_chunks(), table.column("context").take(rows).combine_chunks(),
-                 pa.array(list(parts.values()), pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))],
-                ["context_gram", "of", "parts"])
+            several = np.flatnonzero(counts[places] > 1)
+            parts: list = [None] * table.num_rows
+            if len(several):
+                some = table.take(pa.array(several))
+                for row, a, b in earlier_parts(some.column("bytes").to_pylist(), some.column("first_id").to_numpy(), length):
+                    at = several[row]
+                    parts[at] = [*(parts[at] or []), {"a": a, "b": b}]
+            yield from (table.drop_columns("bytes").append_column(
+                "parts", pa.array(parts, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))).combine_chunks().to_batches())
 
-    dealt = distinct.select("gram", "context", "bytes", "first_id").repartition("gram").sortWithinPartitions("gram")
-    return in_python(dealt, compare, "context_gram long, of long, parts array<struct<a: long, b: long>>")
+    dealt = distinct.select("gram", "context", "first_id", "bytes").repartition("gram").sortWithinPartitions("gram")
+    return in_python(dealt, compare, "gram long, context long, first_id long, parts array<struct<a: long, b: long>>")
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -199,14 +198,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     first = ids.groupBy("copy").agg(F.min("id").alias("first_id"))
     copies = ids.join(first, "copy").filter("id > first_id").select("id", "copy", F.lit(None).cast("long").alias("a"), F.lit(None).cast("long").alias("b"))
     grams = first.join(shared_grams(docs, length), "copy").select(F.col("first_id").alias("id"), "copy", "grams")
-    cut = stored(contexts(docs.dropDuplicates(["id", "copy"]) .join(grams, ["id", "copy"]), length), "contexts")
+    cut = stored(contexts(docs.join(grams, ["id", "copy"]), length), "contexts")
     distinct = cut.groupBy("gram", "context").agg(F.min("id").alias("first_id"), F.first("bytes").alias("bytes"))
-    parts = compare_contexts(distinct, length)
-    known = (distinct.select("gram", "context", "first_id")
-             .join(parts, (F.col("gram") == F.col("context_gram")) & (F.col("context") == F.col("of")), "left")
-             .select("gram", "context", "first_id", "parts"))
-    everything = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.octet_length("bytes").cast("long").alias("b")))
-    spans = (cut.join(known, ["gram", "context"])
+    known = compare_contexts(distinct, length)
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b")))
+    places = cut.select("gram", "context", "id", "copy", "at", F.octet_length("bytes").cast("long").alias("size"))
+    spans = (places.join(known, ["gram", "context"])
              .select("id", "copy", "at", F.explode(F.when(F.col("id") > F.col("first_id"), everything).otherwise(F.col("parts"))).alias("x"))
              .select("id", "copy", (F.col("at") + F.col("x.a")).alias("a"), (F.col("at") + F.col("x.b")).alias("b")))
     return (spans.union(copies).groupBy("id", "copy")
