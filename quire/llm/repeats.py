@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.common import documents, in_python, slices, stored
 
-GRAM = 20
+GRAM = 16
 ROOT = np.uint64(0x9E3779B97F4A7C15)
 #: Contexts whose suffixes are sorted together.
 TOGETHER = 20_000
@@ -34,15 +34,10 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     count = len(text) - length + 1
     if count < 1:
         return (np.array([], np.uint64), *(np.array([], np.int64),) * 3)
-    # Hashes of 4, 16 and then 20 bytes, each from shorter ones.
-    power = [pow(int(ROOT), n, 1 << 64) for n in range(17)]
-    join = lambda a, b, skip, n: a[:len(b) - skip] * np.uint64(power[n]) + b[skip:]
-    one = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    two = join(one, one, 1, 1)
-    four = join(two, two, 2, 2)
-    eight = join(four, four, 4, 4)
-    sixteen = join(eight, eight, 8, 8)
-    gram = join(sixteen, four, 16, 4)
+    # Hashes of 2, 4, 8 and then 16 bytes, each from the one before.
+    gram = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
+    for size in (1, 2, 4, 8):
+        gram = gram[:-size] * np.uint64(pow(int(ROOT), size, 1 << 64)) + gram[size:]
     gram = (gram ^ gram >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     least = (gram & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(gram), dtype=np.uint64)
     size, width = 1, length - GRAM + 1
