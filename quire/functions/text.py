@@ -33,7 +33,8 @@ def like_ci(text: Column, pattern: Column) -> Column:
 
 def ordered_join(values: Column, sep: str = ", ") -> Column:
     """Join the non-null ``values`` of a group, sorted by code point; NULL when none."""
-    return F.nullif(F.array_join(F.array_sort(F.collect_list(values)), sep), F.lit(""))
+    found = F.collect_list(values)
+    return F.when(F.size(found) > 0, F.array_join(F.array_sort(found), sep))
 
 
 def full_match(col: Column, regex: str) -> Column:

@@ -136,11 +136,17 @@ def fold_cart_lines(events: DataFrame, strict: bool, hot_lines: int = HOT_LINES,
         F.when(F.col("quantity") <= 0, "applied").otherwise("insufficient_stock").alias("outcome"),
         F.lit(None).cast("long").alias("stock_before"))
     stocked = live.filter(F.col("stock").isNotNull())
-    stats = (stocked.groupBy("isbn").agg(
-        F.count("*").alias("_lines"), F.min("cart_seq").alias("_seq_lo"),
-        F.max("cart_seq").alias("_seq_hi"), F.first("stock").alias("_s0"),
+    # A cart may oversell by what its lines take together. Lines above
+    # MAX_DOMAIN never fit the stock of a book that is split.
+    taken = F.when(F.col("quantity").between(1, MAX_DOMAIN), F.col("quantity")).otherwise(0)
+    carts = stocked.groupBy("isbn", "cart_seq").agg(
+        F.count("*").alias("_n"), F.first("stock").alias("_s0"), F.sum(taken).alias("_most"),
         F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(0)).alias("_neg"))
-        .withColumn("_lo", F.least(F.col("_s0"), F.lit(0)))
+    stats = (carts.groupBy("isbn").agg(
+        F.sum("_n").alias("_lines"), F.min("cart_seq").alias("_seq_lo"),
+        F.max("cart_seq").alias("_seq_hi"), F.first("_s0").alias("_s0"),
+        F.max("_most").alias("_most"), F.sum("_neg").alias("_neg"))
+        .withColumn("_lo", F.least(F.col("_s0"), F.lit(0), -F.col("_most")))
         .withColumn("_hi", F.greatest(F.col("_s0"), F.lit(0)) + F.col("_neg")))
     # Hot ISBNs: more than hot_lines lines each, so at most (lines / hot_lines)
     # of them; this bound is what makes broadcasting the list safe.
@@ -199,6 +205,8 @@ def _chain_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out_isbn.append(isbn)
             out_chunk.append(int(chunk))
             out_start.append(stock)
+            if not 0 <= stock - int(lo) < len(after):
+                raise ValueError(f"stock {stock} of {isbn} is outside its range from {lo}")
             stock = int(after[stock - int(lo)])
         yield pd.DataFrame({"isbn": out_isbn, "_chunk": out_chunk, "_start": out_start})
 
@@ -208,9 +216,9 @@ def split_hot_admission(hot_lines: DataFrame, strict: bool, chunk_lines: int = C
     """Exact admission of very frequent ISBNs, split across tasks.
 
     A chunk is a range of cart_seq (so carts never straddle chunks). Stock
-    stays within [min(S0, 0), max(S0, 0) + copies of negative lines]: a
-    positive line applies only when it fits, and other lines only raise
-    stock. Each chunk computes, in parallel, its stock-after table over that
+    stays within [min(S0, 0, -m), max(S0, 0) + copies of negative lines], where
+    m is the most that one cart can take: a positive line applies only when it
+    fits the stock before its cart, and other lines only raise stock. Each chunk computes, in parallel, its stock-after table over that
     range; one streamed pass chains the tables to find each chunk's starting
     stock (constant work per chunk); each chunk then replays its lines from
     its own start, in parallel.
