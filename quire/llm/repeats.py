@@ -194,8 +194,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     copies = ids.join(first, "copy").filter("id > first_id").select("id", "copy", F.lit(None).cast("long").alias("a"), F.lit(None).cast("long").alias("b"))
     grams = first.join(shared_grams(docs, length), "copy").select(F.col("first_id").alias("id"), "copy", "grams")
     cut = stored(contexts(docs.join(grams, ["id", "copy"]), length), "contexts")
-    distinct = cut.groupBy("gram", "context").agg(F.min("id").alias("first_id"), F.first("bytes").alias("bytes"))
-    known = compare_contexts(distinct, length)
+    # Each table is written before the next shuffle, so that only one is on disk at a time.
+    distinct = stored(cut.groupBy("gram", "context").agg(F.min("id").alias("first_id"), F.first("bytes").alias("bytes")), "distinct-contexts")
+    known = stored(compare_contexts(distinct, length), "known-parts")
     everything = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b")))
     places = cut.select("gram", "context", "id", "copy", "at", F.octet_length("bytes").cast("long").alias("size"))
     spans = (places.join(known, ["gram", "context"])
