@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,6 +174,43 @@ def integrity_report(store: Store) -> DataFrame:
     return pk.unionByName(fk).unionByName(nn).unionByName(width)
 
 
+def judge_rows(name: str, df: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of table ``name`` with the first constraint each breaks.
+
+    ``reason`` is conflicting_key, too_long, missing_value, missing_parent or
+    NULL. ``kept`` holds the clean parent tables, so a row whose parent was
+    rejected is rejected too.
+    """
+    same_key = Window.partitionBy(*PRIMARY_KEYS[name])
+    rows = df.distinct().withColumn("_rows_of_key", F.count("*").over(same_key))
+    too_long = [F.char_length(c) > width for c, width in TEXT_WIDTHS[name].items()]
+    missing = [F.col(f.name).isNull() | (F.length(f.name) == 0 if f.dataType == T.StringType()
+                                         else F.lit(False))
+               for f in df.schema.fields if (name, f.name) not in NULLABLE]
+    orphan = [F.lit(False)]
+    for child, column, parent, parent_column in FOREIGN_KEYS:
+        if child == name:
+            found = f"_{parent}"
+            rows = rows.join(kept[parent].select(F.col(parent_column).alias(column),
+                                                 F.lit(True).alias(found)), column, "left")
+            orphan.append(F.col(column).isNotNull() & F.col(found).isNull())
+    reason = (F.when(F.col("_rows_of_key") > 1, "conflicting_key")
+              .when(reduce(Column.__or__, too_long), "too_long")
+              .when(reduce(Column.__or__, missing), "missing_value")
+              .when(reduce(Column.__or__, orphan), "missing_parent"))
+    return rows.select(*df.columns, reason.alias("reason"))
+
+
+def quarantine_report(quarantined: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rejected rows per table, key and reason (NULL key parts read '')."""
+    return _union([
+        df.groupBy(F.concat_ws("|", *[F.coalesce(k, F.lit("")) for k in PRIMARY_KEYS[name]])
+                   .alias("key_value"), "reason")
+        .agg(F.count("*").alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "key_value", "reason", "row_count")
+        for name, df in quarantined.items()])
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Check each typed lookup request against the format its kind requires."""
     kind, value = F.col("kind"), F.col("value")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.formats import positive_int
-from quire.operators.reports import book_sales, isbn_totals
+from quire.operators.reports import author_sales, book_sales, isbn_totals
 from quire.store import STORE_RULE_SQL, Store
 
 _SALES_CTE = """,
@@ -38,6 +38,27 @@ SELECT title, isbn, total_ordered FROM
    FROM sales WHERE total_ordered IS NOT NULL)
 WHERE r <= 15
 """
+TOP_AUTHORS_WITH_TIES_SQL = "WITH" + STORE_RULE_SQL + _SALES_CTE + """,
+authors AS (SELECT author_name, CAST(sum(total_ordered) AS BIGINT) AS total_ordered
+            FROM clean_book_author JOIN sales USING (isbn) WHERE author_name IS NOT NULL
+            GROUP BY author_name HAVING sum(total_ordered) IS NOT NULL)
+SELECT author_name, total_ordered FROM authors
+WHERE total_ordered >= (SELECT min(total_ordered) FROM
+        (SELECT total_ordered FROM authors ORDER BY total_ordered DESC LIMIT 15))
+"""
+# Five companions of each book.
+BOOKS_BOUGHT_TOGETHER_SQL = "WITH" + STORE_RULE_SQL + """,
+held AS (SELECT order_id, isbn, title FROM clean_lines JOIN clean_book USING (isbn)
+         WHERE quantity >= 1),
+pairs AS (SELECT a.isbn, b.isbn AS companion_isbn, b.title AS companion_title,
+                 count(*) AS orders_together
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.isbn <> b.isbn
+          GROUP BY ALL)
+SELECT isbn, CAST(row_number() OVER (PARTITION BY isbn ORDER BY orders_together DESC,
+                    companion_title ASC NULLS LAST, companion_isbn) AS INTEGER) AS rank,
+       companion_isbn, companion_title, orders_together
+FROM pairs QUALIFY rank <= 5
+"""
 
 # Most distinct best-seller thresholds broadcast to the catalogue scan.
 MAX_BROADCAST_THRESHOLDS = 100_000
@@ -109,6 +130,48 @@ def top_books_exact(store: Store, n: int) -> DataFrame:
             .drop("_pos").orderBy(*report_order()))
 
 
+def top_authors_with_ties(store: Store, n: int) -> DataFrame:
+    """Authors whose total reaches the least of the n highest author totals.
+
+    Each book's total counts in full for every author it names. Authors
+    without any summed quantity are left out.
+    """
+    _check_n(n)
+    authors = (author_sales(store).filter(F.col("total_ordered").isNotNull())
+               .select("author_name", "total_ordered"))
+    threshold = with_ties_threshold(total_histogram(authors), n)
+    return (authors.filter(F.col("total_ordered") >= threshold)
+            .orderBy(F.col("total_ordered").desc(), "author_name"))
+
+
+def books_bought_together(store: Store, k: int) -> DataFrame:
+    """For every book, the k other books that most orders hold together with it.
+
+    An order holds a book when its line has at least one copy. Each pair of an
+    order is counted once, in ISBN order, and turned round only after the
+    counts are summed.
+    """
+    _check_n(k)
+    books = store.book.select("isbn", "title")
+    held = (store.order_line.filter(F.col("quantity") >= 1).select("order_id", "isbn")
+            .join(books.select("isbn"), "isbn", "left_semi"))
+    other = held.select("order_id", F.col("isbn").alias("companion_isbn"))
+    pairs = (held.join(other, "order_id").filter(F.col("isbn") < F.col("companion_isbn"))
+             .groupBy("isbn", "companion_isbn").agg(F.count("*").alias("orders_together")))
+    both = F.array(F.struct(F.col("isbn").alias("a"), F.col("companion_isbn").alias("b")),
+                   F.struct(F.col("companion_isbn").alias("a"), F.col("isbn").alias("b")))
+    companions = (pairs.select(F.explode(both).alias("pair"), "orders_together")
+                  .select(F.col("pair.a").alias("isbn"), F.col("pair.b").alias("companion_isbn"),
+                          "orders_together")
+                  .join(books.select(F.col("isbn").alias("companion_isbn"),
+                                     F.col("title").alias("companion_title")), "companion_isbn"))
+    best = Window.partitionBy("isbn").orderBy(F.col("orders_together").desc(),
+                                              F.col("companion_title").asc_nulls_last(),
+                                              "companion_isbn")
+    return (companions.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("isbn", "rank", "companion_isbn", "companion_title", "orders_together"))
+
+
 def top_n_requests(requests: DataFrame) -> DataFrame:
     """Best-seller requests whose value is a positive integer: (seq, n)."""
     return (requests.filter(F.col("kind") == "top_n")

@@ -157,6 +157,19 @@ def customer_spend(store: Store) -> DataFrame:
                  F.max("order_date").alias("last_order_date")))
 
 
+def reorder_report(store: Store, as_of, days: int = 30) -> DataFrame:
+    """Books whose stock is below the copies ordered in the ``days`` days that
+    end with ``as_of``. A NULL stock reads 0."""
+    today = F.lit(as_of).cast("date")
+    recent = store.book_order.filter(F.col("order_date").between(F.date_sub(today, days - 1), today))
+    ordered = isbn_totals(store.order_line.join(recent.select("order_id"), "order_id", "left_semi"))
+    copies = F.coalesce("total_ordered", F.lit(0)).cast("bigint")
+    return (store.book.join(ordered, "isbn", "left")
+            .select("isbn", "title", "no_of_copies", copies.alias("copies_ordered"),
+                    (copies - F.coalesce("no_of_copies", F.lit(0))).cast("bigint").alias("shortfall"))
+            .filter(F.col("shortfall") > 0))
+
+
 def author_sales(store: Store) -> DataFrame:
     """Copies ordered per author: every book's total credited to each of its
     named authors; ``books`` counts the author's books with lines."""

@@ -11,6 +11,8 @@ from quire.store import read_clean_store
 
 # Default list length of the best-seller report.
 DEFAULT_TOP_N = 15
+# Recommendations listed for each book.
+DEFAULT_COMPANIONS = 5
 
 
 def book_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +31,15 @@ def top_books_dense(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) ->
     return ranking.top_books_dense(read_clean_store(spark, folder), n)
 
 
+def top_authors_with_ties(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    return ranking.top_authors_with_ties(read_clean_store(spark, folder), n)
+
+
+def books_bought_together(spark: SparkSession, folder: str, k: int = DEFAULT_COMPANIONS
+                          ) -> DataFrame:
+    return ranking.books_bought_together(read_clean_store(spark, folder), k)
+
+
 def top_books_requests(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top_books_requests(read_clean_store(spark, folder),
                                       read_table(spark, folder, "query_request"))

@@ -11,11 +11,12 @@ stored table rather than a long lineage.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.operators import alterations, carts, shipments
+from quire.operators import alterations, carts, reports, shipments
 from quire.plans import buckets
 from quire.plans.publish import (Output, input_store_paths, read_published_store,
                                  read_store_paths)
@@ -24,6 +25,10 @@ from quire.session import new_output_location
 from quire.sources.tables import read_table
 from quire.store import Store
 
+CLOSING_REPORT = ("business_date date, request_year int, orders_placed long, "
+                  "alterations_applied long, orders_shipped long, open_orders long, "
+                  "copies_in_stock long")
+
 
 def starting_date(spark: SparkSession, folder: str,
                   stored_date: str | None = DEFAULT_STORED_DATE) -> dt.date:
@@ -327,34 +332,113 @@ def ship_orders(spark: SparkSession, folder: str, location: str | None = None) -
 # ------------------------------------------------------------------ a whole day
 
 
-def daily_run(spark: SparkSession, folder: str, as_of, out: Output,
-              steps: tuple[str, ...] = ("place", "alter", "ship")) -> dict:
+REQUESTS = {"place": "cart_line", "alter": "order_alteration", "ship": "shipment_request"}
+
+
+def run_day(spark: SparkSession, paths: dict, requests: dict[str, DataFrame], as_of,
+            out: Output) -> dict:
     """Place carts, then alter, then ship, each on the tables the step before
-    wrote, all on ``as_of``. Step outputs live inside this run's attempt and
-    become visible together, only when the whole day is published."""
+    wrote, all on ``as_of``; steps without an entry in ``requests`` are left
+    out. Step outputs live inside this run's attempt and become visible
+    together, only when the whole day is published."""
     done = out.published()
     if done:
         return done
-    paths = input_store_paths(spark, folder)
     outputs = {}
     attempt = out.attempt()
-    if "place" in steps:
-        step = Output(spark, f"{attempt}/place")
-        m = place_orders_run(spark, paths, read_table(spark, folder, "cart_line"), as_of, step)
+    if "place" in requests:
+        m = place_orders_run(spark, paths, requests["place"], as_of, Output(spark, f"{attempt}/place"))
         paths, outputs["place"] = m["tables"], m["outputs"]
-    if "alter" in steps:
-        step = Output(spark, f"{attempt}/alter")
-        m = alter_orders_run(spark, paths, read_table(spark, folder, "order_alteration"), as_of,
-                             step)
+    if "alter" in requests:
+        m = alter_orders_run(spark, paths, requests["alter"], as_of, Output(spark, f"{attempt}/alter"))
         paths, outputs["alter"] = m["tables"], m["outputs"]
-    if "ship" in steps:
-        step = Output(spark, f"{attempt}/ship")
-        m = ship_orders_run(spark, paths, read_table(spark, folder, "shipment_request"), step)
+    if "ship" in requests:
+        m = ship_orders_run(spark, paths, requests["ship"], Output(spark, f"{attempt}/ship"))
         paths, outputs["ship"] = m["tables"], m["outputs"]
     return out.publish({"job": "daily", "as_of": str(as_of), "tables": paths,
                         "outputs": outputs})
 
 
+def daily_run(spark: SparkSession, folder: str, as_of, out: Output,
+              steps: tuple[str, ...] = ("place", "alter", "ship")) -> dict:
+    """One business day with the store and the requests of ``folder``."""
+    return run_day(spark, input_store_paths(spark, folder),
+                   {step: read_table(spark, folder, REQUESTS[step]) for step in steps}, as_of, out)
+
+
+def _with_request_year(requests: DataFrame, requested_at: str = "requested_at") -> DataFrame:
+    utc = F.to_utc_timestamp(requested_at, F.current_timezone())
+    return requests.withColumn("request_year", F.year(utc))
+
+
+def closing_report(spark: SparkSession, manifest: dict, year: int) -> DataFrame:
+    """One row: what a day did, and the open orders and stock after it."""
+    store = read_published_store(spark, manifest).clean()
+
+    def applied(step: str) -> F.Column:
+        rows = spark.read.parquet(manifest["outputs"][step]["outcomes"])
+        return rows.filter(F.col("outcome") == "applied").agg(F.count("*")).scalar()
+
+    placed = spark.read.parquet(manifest["outputs"]["place"]["order_ids"])
+    still_open = store.book_order.filter(F.col("shipping_status") == "N")
+    return store.book.agg(F.sum("no_of_copies").cast("bigint").alias("copies_in_stock")).select(
+        F.lit(manifest["as_of"]).cast("date").alias("business_date"),
+        F.lit(year).cast("int").alias("request_year"),
+        placed.agg(F.count("*")).scalar().alias("orders_placed"),
+        applied("alter").alias("alterations_applied"), applied("ship").alias("orders_shipped"),
+        still_open.agg(F.count("*")).scalar().alias("open_orders"), "copies_in_stock")
+
+
+def run_business_days(spark: SparkSession, folder: str, first_date=None,
+                      location: str | None = None) -> DataFrame:
+    """Work off the requests of ``folder`` year by year, one business day for each.
+
+    A cart belongs to the year of its first line. Every day starts from the
+    store that the day before published under ``location``; a run on the same
+    location goes on after the last published day. Returns a closing report
+    per day.
+    """
+    first_date = first_date or starting_date(spark, folder)
+    location = (location or new_output_location(spark, "business_days")).rstrip("/")
+    requests = {step: read_table(spark, folder, name) for step, name in REQUESTS.items()}
+    first_line = Window.partitionBy("cart_seq")
+    carted = requests["place"].withColumn("_at", F.min_by("requested_at", "line_no").over(first_line))
+    dated = {step: _with_request_year(rows) for step, rows in requests.items()}
+    dated["place"] = _with_request_year(carted, "_at").drop("_at")
+    years = reduce(DataFrame.union, [rows.select("request_year") for rows in dated.values()])
+    years = [row[0] for row in years.distinct().orderBy("request_year").collect()]
+    paths, closed = input_store_paths(spark, folder), []
+    for day, year in enumerate(years):
+        of_year = {step: rows.filter(F.col("request_year") == year).drop("request_year")
+                   for step, rows in dated.items()}
+        manifest = run_day(spark, paths, of_year, first_date + dt.timedelta(days=day),
+                           Output(spark, f"{location}/{year}"))
+        paths = manifest["tables"]
+        closed.append(closing_report(spark, manifest, year))
+    if not closed:
+        return spark.createDataFrame([], CLOSING_REPORT)
+    return reduce(DataFrame.unionByName, closed)
+
+
+def reorder_report(spark: SparkSession, folder: str, as_of=None,
+                   location: str | None = None) -> DataFrame:
+    """Place today's carts, then list the books to restock."""
+    as_of = as_of or starting_date(spark, folder)
+    out = Output(spark, location or new_output_location(spark, "reorder_report"))
+    manifest = place_orders_run(spark, input_store_paths(spark, folder),
+                                read_table(spark, folder, "cart_line"), as_of, out)
+    return reports.reorder_report(read_published_store(spark, manifest).clean(), as_of)
+
+
+def packing_list(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Ship the requested orders, then list what to pack for them."""
+    out = Output(spark, location or new_output_location(spark, "packing_list"))
+    manifest = ship_orders_run(spark, input_store_paths(spark, folder),
+                               read_table(spark, folder, "shipment_request"), out)
+    return shipments.packing_list(read_published_store(spark, manifest).clean(),
+                                  out.read(manifest, "outcomes"))
+
+
 def apply_daily_requests(spark: SparkSession, folder: str, as_of=None,
                          location: str | None = None) -> DataFrame:
     """Run a business day; the final order headers under the store rule."""
