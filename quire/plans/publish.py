@@ -20,38 +20,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.schema import STORE_TABLES
-from quire.sources.tables import read_table, table_path
+from quire.sources.files import file_system, path_exists, read_text
+from quire.sources.tables import MANIFEST, published_tables, table_path
 from quire.store import Store
 
-MANIFEST = "_MANIFEST.json"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
 
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> bool:
     """Create ``path`` holding ``text`` unless it exists; True when this call created it.
@@ -59,7 +31,7 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> bool:
     The text goes to a uniquely named sibling first and is then renamed, so
     readers see either no file or the whole file.
     """
-    fs, target = _fs(spark, path)
+    fs, target = file_system(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, False)
@@ -77,7 +49,7 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> bool:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
@@ -144,14 +116,13 @@ def read_published_store(spark: SparkSession, manifest: dict) -> Store:
 
 
 def input_store_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Store paths of an input folder, checked to exist."""
+    """Store paths of a folder of tables, checked to exist, or of a published store."""
+    published = published_tables(spark, folder)
+    if published:
+        return published
     paths = folder_store_paths(folder)
     for name, ps in paths.items():
         for p in ps:
             if not path_exists(spark, p):
                 raise FileNotFoundError(p)
     return paths
-
-
-def read_requests(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)

@@ -86,11 +86,15 @@ def place_orders_run(spark: SparkSession, paths: dict, cart_line: DataFrame, as_
 
 
 def place_orders(spark: SparkSession, folder: str, as_of=None, location: str | None = None,
-                 strict: bool = False) -> DataFrame:
-    """Place all carts of ``folder`` as new orders; per cart line, outcome and order id."""
-    as_of = as_of or starting_date(spark, folder)
+                 strict: bool = False, store: str | None = None) -> DataFrame:
+    """Place all carts of ``folder`` as new orders; per cart line, outcome and order id.
+
+    ``store`` is where the store is if not in ``folder``: another folder, or
+    the location of an earlier job.
+    """
+    as_of = as_of or starting_date(spark, store or folder)
     out = Output(spark, location or new_output_location(spark, "place_orders"))
-    manifest = place_orders_run(spark, input_store_paths(spark, folder),
+    manifest = place_orders_run(spark, input_store_paths(spark, store or folder),
                                 read_table(spark, folder, "cart_line"), as_of, out, strict)
     return out.read(manifest, "outcomes")
 
@@ -230,21 +234,23 @@ def alter_orders_run(spark: SparkSession, paths: dict, requests: DataFrame, as_o
 
 
 def _alter(spark: SparkSession, folder: str, as_of, location, strict: bool,
-           action: str | None = None, job: str = "alter_orders") -> DataFrame:
-    as_of = as_of or starting_date(spark, folder)
+           action: str | None = None, job: str = "alter_orders",
+           store: str | None = None) -> DataFrame:
+    as_of = as_of or starting_date(spark, store or folder)
     requests = read_table(spark, folder, "order_alteration")
     if action:
         requests = alterations.only_action(requests, action)
     out = Output(spark, location or new_output_location(spark, job))
-    manifest = alter_orders_run(spark, input_store_paths(spark, folder), requests, as_of, out,
-                                strict)
+    manifest = alter_orders_run(spark, input_store_paths(spark, store or folder), requests, as_of,
+                                out, strict)
     return out.read(manifest, "outcomes")
 
 
-def alter_orders(spark: SparkSession, folder: str, as_of=None,
-                 location: str | None = None) -> DataFrame:
-    """Apply mixed add and remove requests in seq order; one outcome row per request."""
-    return _alter(spark, folder, as_of, location, False)
+def alter_orders(spark: SparkSession, folder: str, as_of=None, location: str | None = None,
+                 store: str | None = None) -> DataFrame:
+    """Apply mixed add and remove requests in seq order; one outcome row per
+    request. ``store`` as in ``place_orders``."""
+    return _alter(spark, folder, as_of, location, False, store=store)
 
 
 def alter_orders_strict(spark: SparkSession, folder: str, as_of=None,
@@ -321,10 +327,12 @@ def ship_orders_run(spark: SparkSession, paths: dict, requests: DataFrame,
     return out.publish(manifest)
 
 
-def ship_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Mark confirmed open orders shipped, in request order; one row per request."""
+def ship_orders(spark: SparkSession, folder: str, location: str | None = None,
+                store: str | None = None) -> DataFrame:
+    """Mark confirmed open orders shipped, in request order; one row per
+    request. ``store`` as in ``place_orders``."""
     out = Output(spark, location or new_output_location(spark, "ship_orders"))
-    manifest = ship_orders_run(spark, input_store_paths(spark, folder),
+    manifest = ship_orders_run(spark, input_store_paths(spark, store or folder),
                                read_table(spark, folder, "shipment_request"), out)
     return out.read(manifest, "outcomes")
 
