@@ -1,4 +1,4 @@
-"""Text helpers: trimming as the loader does, LIKE patterns, ordered lists."""
+"""Text helpers: LIKE patterns, ordered lists, order numbers."""
 
 from __future__ import annotations
 
@@ -7,14 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020, which the loader strips from both ends of a field.
-_CONTROL_AND_BLANK = "[\\x00-\\x20]"
-
-
-def strip_control(col: Column) -> Column:
-    """Remove characters U+0000..U+0020 from both ends (``trim`` keeps tabs)."""
-    return F.regexp_replace(col, f"^{_CONTROL_AND_BLANK}+|{_CONTROL_AND_BLANK}+$", "")
-
 
 def like_literal_backslash(pattern: Column) -> Column:
     """A LIKE pattern in which a backslash is an ordinary character.

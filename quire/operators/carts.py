@@ -83,14 +83,17 @@ def admit_cart_lines(store: Store, cart_line: DataFrame, strict: bool = False,
                               F.lit(True).alias("_book"))
     pre = (F.when(F.col("_cust").isNull(), "unknown_customer")
            .when(F.col("_book").isNull(), "unknown_book"))
-    if strict:
-        pre = pre.when(F.col("quantity") <= 0, "bad_quantity")
     events = (lines.join(customers, "customer_id", "left").join(books, "isbn", "left")
               .withColumn("pre", pre))
     split = {k: v for k, v in (("hot_lines", hot_lines), ("chunk_lines", chunk_lines)) if v}
-    decided = fold_cart_lines(events, strict, **split)
+    bad = F.lit(strict) & (F.col("quantity") <= 0)
+    # A line without a quantity takes no stock but shows what there is.
+    decided = fold_cart_lines(events.withColumn("quantity", F.when(bad, None).otherwise(F.col("quantity"))),
+                              strict, **split)
+    outcome = (F.when(bad & ~F.col("outcome").startswith("unknown"), "bad_quantity")
+               .otherwise(F.col("outcome")))
     return (events.drop("pre", "_cust", "_book", "stock").join(decided, ["cart_seq", "line_no"])
-            .select("cart_seq", "line_no", "customer_id", "isbn", "quantity", "outcome",
+            .select("cart_seq", "line_no", "customer_id", "isbn", "quantity", outcome.alias("outcome"),
                     "stock_before"))
 
 

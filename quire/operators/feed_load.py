@@ -33,7 +33,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.session import checkpoint_dir
+from quire.session import checkpointed
 from quire.sources.feed import FEED_LAYOUT, typed_feed
 from quire.store import Store
 
@@ -114,7 +114,7 @@ def _quarantine(flagged: dict[str, DataFrame]) -> dict[str, DataFrame]:
         out = (lines.withColumn("reason", reason)
                .withColumn("outcome", F.when(F.col("reason").isNull(), "loaded")
                            .otherwise("quarantined")))
-        decided[file] = out.checkpoint()
+        decided[file] = checkpointed(out)
         loaded[file] = _loaded_keys(decided[file], file)
     return decided
 
@@ -147,7 +147,7 @@ def _stop_file_pass(flagged: dict[str, DataFrame], previous: dict[str, DataFrame
                    .when(F.col("line_no") == F.col("_stop"), "rejected").otherwise("skipped"))
         out = (lines.withColumn("outcome", outcome)
                .withColumn("reason", F.when(F.col("outcome") == "rejected", F.col("_reason"))))
-        decided[file] = out.checkpoint()
+        decided[file] = checkpointed(out)
         loaded[file] = _loaded_keys(decided[file], file)
     return decided
 
@@ -165,9 +165,8 @@ def decide_feed(store: Store, feed_line: DataFrame, mode: str = "stop_file"
     ``store`` is read as stored (any stored row holds its key). ``mode`` is
     'stop_file' or 'quarantine'.
     """
-    checkpoint_dir(feed_line.sparkSession)
     # The stored-key flags need the whole stored tables; compute them once.
-    flagged = {f: d.checkpoint() for f, d in _with_stored_flags(store, feed_line).items()}
+    flagged = {f: checkpointed(d) for f, d in _with_stored_flags(store, feed_line).items()}
     if mode == "quarantine":
         return _quarantine(flagged)
     if mode != "stop_file":

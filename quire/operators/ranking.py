@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.formats import positive_int
 from quire.operators.reports import author_sales, book_sales, isbn_totals
+from quire.session import checkpointed
 from quire.store import STORE_RULE_SQL, Store
 
 _SALES_CTE = """,
@@ -209,7 +210,7 @@ def top_books_requests(store: Store, requests: DataFrame) -> DataFrame:
     floor = thresholds.agg(F.min("threshold")).scalar()
     # One threshold per distinct requested n: broadcast it only when that
     # count is known to be small.
-    thresholds = thresholds.checkpoint()
+    thresholds = checkpointed(thresholds)
     if thresholds.count() <= MAX_BROADCAST_THRESHOLDS:
         thresholds = F.broadcast(thresholds)
     lists = (sales.filter(F.col("total_ordered") >= floor)
@@ -263,7 +264,7 @@ def approx_top_books(store_raw_lines: DataFrame, store: Store, n: int,
     m = candidates_per_partition or max(2 * n + 16, 64)
     local = (store_raw_lines.select("isbn", "quantity")
              .mapInPandas(_local_heavy_hitters(m), "isbn string, local_copies long, is_bound boolean"))
-    local = local.checkpoint()
+    local = checkpointed(local)
     bound = local.filter("is_bound").agg(F.sum("local_copies")).first()[0] or 0
     candidates = local.filter(~F.col("is_bound")).select("isbn").distinct()
     lines = unique_by_key(store_raw_lines.join(candidates, "isbn", "left_semi"),

@@ -118,14 +118,5 @@ TEXT_WIDTHS = {
 # Columns that may hold NULL; every other store column is required.
 NULLABLE = {("book_order", "customer_id")}
 
-# Feed files, in load order (parents before children), with the table each fills.
-FEED_FILES = [
-    ("book.txt", "book"),
-    ("book_author.txt", "book_author"),
-    ("customer.txt", "customer_account"),
-    ("orders.txt", "book_order"),
-    ("ordering.txt", "order_line"),
-]
-
 # Business date stored with the application when nothing else is known.
 DEFAULT_STORED_DATE = "2024-02-02"

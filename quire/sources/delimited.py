@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quire.session import checkpointed
 from quire.sources.feed import FEED_LAYOUT
 
 
@@ -24,7 +25,7 @@ def read_feed_folder(spark: SparkSession, folder: str, batch_id: int) -> DataFra
                    F.col("_metadata.file_block_start").alias("split"),
                    F.monotonically_increasing_id().alias("pos"))
            .filter(F.col("file").isin(*FEED_LAYOUT)))
-    raw = raw.checkpoint()
+    raw = checkpointed(raw)
     sizes = raw.groupBy("file", "split").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file", "split", F.coalesce(F.sum("n").over(earlier), F.lit(0))

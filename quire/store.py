@@ -5,19 +5,25 @@ Stored data is not clean, so every operator reads the store through the
 treated as absent (its value is ambiguous, so no answer may rely on it). The
 rule is one keyed aggregate per table: the smallest and largest row of each
 key are equal exactly when all its rows are copies, so a single shuffle on the
-key settles it with map-side partial aggregation.
+key settles it with map-side partial aggregation. Where all values have a
+fixed width, as in the order lines, columns are compared one by one instead:
+such aggregates hash, while whole rows would have to be sorted.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, TimestampType
 
 from quire.schema import PRIMARY_KEYS
 from quire.sources.tables import read_table
 
+# Types of which a hash aggregate can keep the least and largest value.
+FIXED_WIDTH = (DateType, IntegerType, LongType, TimestampType)
+
 
 def unique_by_key(df: DataFrame, key: list[str]) -> DataFrame:
     """Apply the store rule to ``df`` whose primary key is ``key``.
@@ -28,6 +34,15 @@ def unique_by_key(df: DataFrame, key: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in key]
     if not others:
         return df.dropDuplicates()
+    if all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in others):
+        sums = df.groupBy(*key).agg(
+            F.count("*").alias("_n"),
+            *[f(c).alias(f"_{name}_{c}") for c in others
+              for name, f in (("lo", F.min), ("hi", F.max), ("n", F.count))])
+        for c in others:
+            same = (F.col(f"_lo_{c}") == F.col(f"_hi_{c}")) & (F.col(f"_n_{c}") == F.col("_n"))
+            sums = sums.filter((F.col(f"_n_{c}") == 0) | same)
+        return sums.select(*key, *[F.col(f"_lo_{c}").alias(c) for c in others]).select(*df.columns)
     row = F.struct(*others)
     agg = (df.groupBy(*key)
            .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
@@ -59,9 +74,6 @@ class Store:
         return Store(**{name: unique_by_key(df, PRIMARY_KEYS[name])
                         for name, df in self.tables().items()})
 
-    def with_tables(self, **tables: DataFrame) -> "Store":
-        return replace(self, **tables)
-
 
 def read_store(spark: SparkSession, folder: str) -> Store:
     """Read the five store tables of ``folder`` as stored (no cleaning)."""

@@ -71,7 +71,7 @@ def admit(cart_line: pd.DataFrame, books: list[dict], customers: list[dict],
             elif isbn not in stock:
                 result[key] = ("unknown_book", None)
             elif strict and q <= 0:
-                result[key] = ("bad_quantity", None)
+                result[key] = ("bad_quantity", stock[isbn])
             else:
                 basis = stock[isbn] if strict else before[isbn]
                 if q > (basis if basis is not None else 0):

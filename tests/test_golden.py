@@ -118,7 +118,7 @@ def test_strict_admission_uses_running_stock(spark):
                                     cart(1, 3, "c1", "3-0000-0000-1", 0)])
     rows = updates.admit_cart_lines_strict(spark, folder).orderBy("line_no").collect()
     assert [(r.outcome, r.stock_before) for r in rows] == [("applied", 5), ("insufficient_stock", 2),
-                                                           ("bad_quantity", None)]
+                                                           ("bad_quantity", 2)]
 
 
 def test_rejected_carts_consume_nothing_and_ids_stay_consecutive(spark):

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from quire.plans import loading, publish, updates
 from quire.sources import jdbc
@@ -69,6 +70,9 @@ def test_jdbc_round_trip_preserves_rows_and_types(spark, data_root):
     url = jdbc.in_process_url()
     counts = jdbc.copy_store(spark, store, url).collect()
     assert all(r.rows_written == r.rows_read for r in counts)
+    assert {r.table_name: r.rows_written for r in counts} == {n: df.count() for n, df in store.tables().items()}
+    with pytest.raises(AnalysisException):  # tables that exist are not replaced unasked
+        jdbc.copy_store(spark, store, url)
     back = jdbc.read_store(spark, url, store)
     for name, df in store.tables().items():
         other = back.tables()[name]
