@@ -36,13 +36,14 @@ def line_digests(docs: DataFrame, min_words: int) -> DataFrame:
                      f"doc_id {kind}, copy long, start long, end long, digest binary")
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """Keep the first occurrence of every line over all documents.
 
     Columns: ``doc_id, text`` (what is left), ``n_removed`` and ``removed``, an
     array of ``start, end`` character offsets in the original text. The first
-    occurrence is that with the least ``doc_id``, then the least offset; lines
-    of fewer than ``min_words`` words stay. Null texts stay null. Rows with the
+    occurrence is that with the least ``doc_id``, then the least offset. Blank
+    lines stay, and with a higher ``min_words`` so do lines of fewer words; text
+    without spaces is one word a line. Null texts stay null. Rows with the
     same id and text count as one document and stay alike. Other columns are
     ignored.
     """

@@ -94,7 +94,14 @@ def test_lines_once(table):
             (6, "short line\n"), (7, "short line\n")]
     found = sorted(((r.doc_id, r.text, r.n_removed) for r in remove_repeated_lines(table(rows)).collect()), key=str)
     assert found == sorted([(1, line + other, 0), (2, "new text\n", 2), (3, None, 0), (4, "", 0), (5, "", 3), (5, "", 3),
-                            (6, "short line\n", 0), (7, "short line\n", 0)], key=str)
+                            (6, "short line\n", 0), (7, "", 1)], key=str)
+    guarded = remove_repeated_lines(table(rows), min_words=5).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in guarded) == [(1, 0), (2, 2), (3, 0), (4, 0), (5, 3), (5, 3), (6, 0), (7, 0)]
     removed = {r.doc_id: r.removed for r in remove_repeated_lines(table(rows)).collect()}
     assert rows[1][1][removed[2][0].start:removed[2][0].end] == "  a LINE of five   words\n"
     assert remove_repeated_lines(table([])).count() == 0
+
+
+def test_short_lines_and_lines_without_spaces_go_once(table):
+    rows = [(1, "Menu\n\n这是一个没有空格的很长的段落\nfirst"), (2, "menu\n\n这是一个没有空格的很长的段落\nsecond")]
+    assert sorted((r.doc_id, r.text) for r in remove_repeated_lines(table(rows)).collect()) == [(1, rows[0][1]), (2, "\nsecond")]
