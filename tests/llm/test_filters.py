@@ -100,6 +100,23 @@ def test_benchmark_items_are_found_though_changed(spark, table):
     assert contaminated(table(rows), benchmark.filter("item_id > 90")).count() == 0
 
 
+def filled(words, copy):
+    """``copy`` in the middle of other words."""
+    text = random.choices(words, k=300)
+    return " ".join([*text[:150], *copy, *text[150:]])
+
+
+def test_items_are_found_without_their_rarest_words(spark, table):
+    random.seed(7)
+    common, rare = [f"often{i}" for i in range(300)], [f"seldom{i}" for i in range(400)]
+    items = [random.sample(common, 30) + rare[8 * i:8 * i + 8] for i in range(40)]
+    for item in items:
+        random.shuffle(item)
+    rows = [(i, filled(common, ["changed" if w in rare else w for w in item])) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert {(i, i) for i in range(40)} <= {(r.doc_id, r.item_id) for r in contaminated(table(rows), benchmark).collect()}
+
+
 RULES = {"com/": "allow", "bad.com/x/": "block", "www.bad.com/x/": "allow", "net/es/": "block"}
 
 
