@@ -117,6 +117,18 @@ def test_items_are_found_without_their_rarest_words(spark, table):
     assert {(i, i) for i in range(40)} <= {(r.doc_id, r.item_id) for r in contaminated(table(rows), benchmark).collect()}
 
 
+def test_many_items_are_found_like_few(spark, table):
+    """As many as comparing every text with every item finds."""
+    random.seed(8)
+    words = [f"term{i}" for i in range(500)]
+    items = [random.choices(words, k=random.randint(10, 40)) for _ in range(700)]
+    rows = [(i, [w if random.random() < random.choice([0.6, 0.75, 0.9]) else "changed" for w in item]) for i, item in enumerate(items)]
+    expected = {(i, n) for i, text in rows for n, item in enumerate(items) if common_words(item, text) >= 0.7 * len(item)}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = contaminated(table([(i, " ".join(text)) for i, text in rows]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 RULES = {"com/": "allow", "bad.com/x/": "block", "www.bad.com/x/": "allow", "net/es/": "block"}
 
 
