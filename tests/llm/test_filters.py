@@ -129,6 +129,15 @@ def test_many_items_are_found_like_few(spark, table):
     assert {(r.doc_id, r.item_id) for r in found} == expected
 
 
+def test_equal_items_and_short_items_beside_long_ones(spark, table):
+    random.seed(9)
+    words = [f"term{i}" for i in range(3000)]
+    short, long = random.sample(words, 12), random.choices(words, k=5000)
+    benchmark = spark.createDataFrame([*((i, " ".join(short)) for i in range(8)), (8, " ".join(long))], "item_id long, text string")
+    found = contaminated(table([(1, filled(words, short)), (2, " ".join(long)), (3, filled(words, []))]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [*((1, i) for i in range(8)), (2, 8)]
+
+
 RULES = {"com/": "allow", "bad.com/x/": "block", "www.bad.com/x/": "allow", "net/es/": "block"}
 
 
