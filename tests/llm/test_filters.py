@@ -138,6 +138,16 @@ def test_equal_items_and_short_items_beside_long_ones(spark, table):
     assert sorted((r.doc_id, r.item_id) for r in found) == [*((1, i) for i in range(8)), (2, 8)]
 
 
+def test_only_given_answers_are_needed(spark, table):
+    random.seed(10)
+    words = [f"term{i}" for i in range(3000)]
+    item = random.sample(words, 40)
+    docs = table([(1, filled(words, item[:34]))])
+    benchmark = spark.createDataFrame([(1, " ".join(item), " ".join(item[-5:]))], "item_id long, text string, answer string")
+    assert contaminated(docs, benchmark.drop("answer")).count() == 1
+    assert contaminated(docs, benchmark).count() == 0
+
+
 RULES = {"com/": "allow", "bad.com/x/": "block", "www.bad.com/x/": "allow", "net/es/": "block"}
 
 
