@@ -18,15 +18,22 @@ from quire.llm.word_bpe import encode_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a recognisable language, or without letters if no language could be learned."""
+    model = train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)
-    return identify(docs, train(docs)).filter(known).select(docs.columns)
+    return identify(docs, model).filter(known).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the least id of each near-duplicate group; those without an id come last."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("copy"))
+    keyed = docs.withColumn("key", key)
+    first = (near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+             .filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct())
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +45,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Documents without an id are told apart by their text.
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    found = contaminated(keyed.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
