@@ -7,6 +7,7 @@ suffixes of its strings into an enhanced suffix array and scans its common
 prefixes with a stack, which yields the tree of prefix intervals. An interval
 whose occurrences have different bytes before them can't be extended to the
 left: it is a maximal repeat, and all its occurrences are reported at once.
+Anchors with too many different strings for one task are split by whole strings.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ GRAM = 16
 ROOT = np.uint64(0x9E3779B97F4A7C15)
 #: Contexts whose suffixes are sorted together.
 TOGETHER = 20_000
+#: Different contexts of one anchor that a task sorts at most.
+CROWD = 50_000
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -186,7 +189,37 @@ def compare_contexts(distinct: DataFrame, length: int) -> DataFrame:
     return in_python(dealt, compare, "gram long, context long, first_id long, parts array<struct<a: long, b: long>>")
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+def compare_strings(distinct: DataFrame, length: int) -> DataFrame:
+    """The same as ``compare_contexts``, by each string of ``length`` bytes: only equal ones meet."""
+    def cut(batches):
+        for batch in slices(batches):
+            rows = [(xxhash.xxh3_128_digest(data[a:a + length]), gram, context, first_id, a)
+                    for gram, context, first_id, data in zip(*(c.to_pylist() for c in batch.columns)) for a in range(len(data) - length + 1)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.binary(), *(pa.int64(),) * 4))],
+                                                 ["string", "gram", "context", "first_id", "a"])
+
+    strings = stored(in_python(distinct.select("gram", "context", "first_id", "bytes"), cut,
+                               "string binary, gram long, context long, first_id long, a long"), "crowded-strings")
+    # Strings of one document alone remove nothing.
+    least = strings.groupBy("string").agg(F.min("first_id").alias("least"), F.max("first_id").alias("last")).filter("least < last")
+    later = (strings.join(least, "string").filter("first_id > least").groupBy("gram", "context")
+             .agg(F.collect_list(F.struct("a", (F.col("a") + length).alias("b"))).alias("parts")))
+    return distinct.select("gram", "context", "first_id").join(later, ["gram", "context"], "left")
+
+
+def known_parts(distinct: DataFrame, length: int, crowd: int) -> DataFrame:
+    """``gram, context, first_id, parts`` of all contexts, however many an anchor has."""
+    crowded = stored(distinct.groupBy("gram").count().filter(F.col("count") > crowd).select("gram"), "crowded-anchors")
+    if crowded.isEmpty():
+        return compare_contexts(distinct, length)
+    # There are at most as many as contexts divided by the crowd.
+    crowded = F.broadcast(crowded)
+    return (compare_contexts(distinct.join(crowded, "gram", "left_anti"), length)
+            .unionByName(compare_strings(distinct.join(crowded, "gram", "left_semi"), length)))
+
+
+def repeated_spans(docs: DataFrame, length: int, crowd: int) -> DataFrame:
     """``id, copy, whole, spans`` of documents that have something to remove."""
     # Of equal texts only the first is searched; the others go as a whole.
     ids = docs.select("id", "copy").distinct()
@@ -196,7 +229,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     cut = stored(contexts(docs.join(grams, ["id", "copy"]), length), "contexts")
     # Each table is written before the next shuffle, so that only one is on disk at a time.
     distinct = stored(cut.groupBy("gram", "context").agg(F.min("id").alias("first_id"), F.first("bytes").alias("bytes")), "distinct-contexts")
-    known = stored(compare_contexts(distinct, length), "known-parts")
+    known = stored(known_parts(distinct, length, crowd), "known-parts")
     everything = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b")))
     places = cut.select("gram", "context", "id", "copy", "at", F.octet_length("bytes").cast("long").alias("size"))
     spans = (places.join(known, ["gram", "context"])
@@ -218,7 +251,7 @@ def remove_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), [tuple(r) for r in runs]
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, columns: list[str] | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, columns: list[str] | None = None, crowd: int = CROWD) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also
     starts in a document with a smaller ``doc_id``.
 
@@ -229,6 +262,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, columns: list[str] | None
 
     A null text counts as empty, a null id as smaller than any other. Rows with
     the same id don't remove each other's text. Every row gives one row.
+    ``crowd`` bounds what one task sorts, and doesn't change the result.
     """
     if length < 2 * GRAM:
         raise ValueError(f"strings need {2 * GRAM} bytes or more")
@@ -236,7 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, columns: list[str] | None
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     keyed = docs.select(*[F.col(c).alias(f"c{n}") for n, c in enumerate(names)], text.alias("text"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(text).alias("copy"))
-    spans = stored(repeated_spans(keyed.select("id", "copy", "text"), length), "spans")
+    spans = stored(repeated_spans(keyed.select("id", "copy", "text"), length, crowd), "spans")
 
     def finish(batches):
         for batch in slices(batches):

@@ -81,6 +81,17 @@ def test_repeated_strings(table, seed):
     assert sorted(map(tuple, found)) == list(plain_removal(rows, 50))
 
 
+def test_a_phrase_in_many_different_contexts(table):
+    """Each text has other words around the phrase, and some share those words too."""
+    random.seed(3)
+    phrase = "a stock phrase that stands in very many of the texts"
+    around = ["".join(random.choices("abcdefg ", k=40)) for _ in range(60)]
+    rows = [(i, random.choice(around) + phrase[random.randint(0, 6):] + random.choice(around)) for i in range(200)]
+    for crowd in (0, 20):
+        found = remove_repeats(table(rows), crowd=crowd).selectExpr("doc_id", "n_bytes", "n_removed", "size(removed)", "kept_sha256").collect()
+        assert sorted(map(tuple, found)) == list(plain_removal(rows, 50))
+
+
 def test_repeats_of_odd_rows(table):
     same = "one two three four five six seven eight nine ten eleven twelve"
     rows = remove_repeats(table([(None, same), (1, same), (1, same), (2, None)])).collect()
