@@ -18,16 +18,26 @@ from quire.llm.common import stored
 LARGEST = 2 ** 27
 
 
+def long_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, x: total + x)
+
+
+def literal(centroid: list[int]) -> Column:
+    """An array constant, made in one call instead of one for each component."""
+    return F.split(F.lit(",".join(map(str, centroid))), ",").cast("array<bigint>")
+
+
 def whole_vectors(vectors: DataFrame, size: int, scale: int) -> DataFrame:
-    """``vec_id`` and ``v``, the components times ``scale`` rounded down, of complete vectors."""
+    """Complete vectors: ``vec_id``, ``v`` (components times ``scale``, rounded down) and ``norm``, the sum of their squares."""
     def whole(x: Column) -> Column:
-        return F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(LARGEST)), F.lit(-LARGEST)).cast("int")
+        return F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(LARGEST)), F.lit(-LARGEST)).cast("bigint")
 
     def finite(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < F.lit(float("inf")))
 
     complete = (F.size("embedding") == size) & F.forall("embedding", finite)
-    return vectors.filter(complete).select("vec_id", F.transform("embedding", whole).alias("v"))
+    return (vectors.filter(complete).select("vec_id", F.transform("embedding", whole).alias("v"))
+            .withColumn("norm", long_sum(F.transform("v", lambda x: x * x))))
 
 
 def first_centroids(vectors: DataFrame, count: int, seed: int) -> list[list[int]]:
@@ -36,11 +46,15 @@ def first_centroids(vectors: DataFrame, count: int, seed: int) -> list[list[int]
     return [list(r.v) for r in vectors.select(digest.alias("digest"), "v").orderBy("digest", "v").limit(count).collect()]
 
 
-def nearest(v: Column, centroids: list[list[int]]) -> Column:
-    """Struct of the squared distance to the nearest centroid and its number; the smaller number wins ties."""
+def nearest(centroids: list[list[int]]) -> Column:
+    """Struct of the squared distance to the nearest centroid and its number; the smaller number wins ties.
+
+    The distance of v and c is |v|^2 - 2 vc + |c|^2, of which only the product
+    takes a step for each component here.
+    """
     def distance(centroid: list[int]) -> Column:
-        squares = F.zip_with(v, F.lit(centroid).cast("array<bigint>"), lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, x: total + x)
+        product = long_sum(F.zip_with("v", literal(centroid), lambda a, b: a * b))
+        return F.col("norm") + F.lit(sum(x * x for x in centroid)).cast("bigint") - 2 * product
 
     return F.array_min(F.array(*[F.struct(distance(c).alias("distance"), F.lit(k).alias("cluster"))
                                  for k, c in enumerate(centroids)]))
@@ -49,7 +63,7 @@ def nearest(v: Column, centroids: list[list[int]]) -> Column:
 def moved(vectors: DataFrame, centroids: list[list[int]]) -> list[list[int]]:
     """Each centroid at the mean of its vectors, rounded down; one without vectors stays."""
     size = len(centroids[0])
-    sums = (vectors.select(nearest(F.col("v"), centroids)["cluster"].alias("cluster"), "v").groupBy("cluster")
+    sums = (vectors.select(nearest(centroids)["cluster"].alias("cluster"), "v").groupBy("cluster")
             .agg(F.count("*").alias("n"), *[F.sum(F.get("v", F.lit(i))).alias(f"sum{i}") for i in range(size)]).collect())
     found = {r.cluster: [r[f"sum{i}"] // r.n for i in range(size)] for r in sums}
     return [found.get(k, c) for k, c in enumerate(centroids)]
@@ -69,7 +83,7 @@ def cluster(vectors: DataFrame, clusters: int = 16, rounds: int = 3, size: int =
     centroids = first_centroids(whole, clusters, seed) or [[0] * size]
     for _ in range(rounds):
         centroids = moved(whole, centroids)
-    assigned = stored(whole.select("vec_id", nearest(F.col("v"), centroids).alias("nearest"))
+    assigned = stored(whole.select("vec_id", nearest(centroids).alias("nearest"))
                       .select("vec_id", "nearest.cluster", "nearest.distance"), "clusters")
     sums = {r.cluster: r.total for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
     digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
