@@ -45,6 +45,7 @@ FEED_KEYS = {"book.txt": ["isbn"], "book_author.txt": ["isbn", "author_name"],
 FEED_PARENTS = {"book_author.txt": [("isbn", "book.txt")],
                 "orders.txt": [("customer_id", "customer.txt")],
                 "ordering.txt": [("order_id", "orders.txt"), ("isbn", "book.txt")]}
+OUTCOMES = "batch_id long, file string, line_no long, outcome string, reason string"
 OUTCOME_COLUMNS = ["batch_id", "file", "line_no", "outcome", "reason"]
 
 

@@ -58,6 +58,12 @@ def book_sales(store: Store) -> DataFrame:
             .select("title", "isbn", "total_ordered"))
 
 
+def sales_and_stock(store: Store) -> DataFrame:
+    """``book_sales`` with the copies that are left of each book."""
+    return (book_sales(store).join(store.book.select("isbn", "no_of_copies"), "isbn")
+            .select("isbn", "title", "total_ordered", "no_of_copies"))
+
+
 def latest_order_date(book_order: DataFrame) -> DataFrame:
     """The greatest order date over all order rows; one NULL row when empty."""
     return book_order.agg(F.max("order_date").alias("latest_date"))

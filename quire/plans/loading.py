@@ -1,18 +1,18 @@
-"""Feed loading jobs: load, resume, summarise, and the grown book table.
+"""Feed loading jobs: load, resume, summarise, and trade on what was loaded.
 
 A load location holds one attempt folder per run and a ``_commits`` folder
-with one small marker per committed batch. Every outcome is decided for all
-batches at once (the decision is a pure function of the inputs), then the
-uncommitted batches are written in one partitioned write and committed in
-ascending order, one marker each. A batch is visible only through its marker,
-so a stop at any moment leaves whole batches only; a restart recomputes the
-same decisions, skips committed batches and writes the rest in a new attempt.
+with one small marker per committed batch. The pending batches are decided
+together against the store and the rows that committed batches loaded, written
+in one partitioned write and committed in ascending order, one marker each. A
+batch is visible only through its marker, so a stop at any moment leaves whole
+batches only, and a restart decides and writes the rest. Once every batch is
+committed, the location is published as a store: the tables that were there
+before, and the loaded rows as further parts.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections import defaultdict
 from functools import reduce
 
@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import feed_load
-from quire.plans.publish import (Output, input_store_paths, list_names, path_exists, read_text,
-                                 read_store_paths, write_text_atomically)
+from quire.plans.publish import (Output, input_store_paths, list_names, read_store_paths, read_text,
+                                 write_text_atomically)
 from quire.schema import STORE_TABLES
 from quire.session import new_output_location
 from quire.sources import feed
 from quire.sources.feed import FEED_LAYOUT
+from quire.sources.delimited import read_feed_folders
 from quire.sources.tables import read_table
+from quire.store import Store
 
 COMMITS = "_commits"
 
@@ -46,46 +48,68 @@ def committed_batches(spark: SparkSession, location: str) -> dict[int, dict]:
     return out
 
 
-def load_feed_run(spark: SparkSession, folder: str, location: str, mode: str = "stop_file",
-                  max_batches: int | None = None) -> dict[int, dict]:
-    """Load the feed batches of ``folder`` into the store at ``location``.
+def _with_loaded_rows(paths: dict[str, list[str]], markers: dict[int, dict]) -> dict[str, list[str]]:
+    """Store paths grown by the parts that committed batches loaded."""
+    return {table: [*stored, *(f"{m['base']}/{table}/{m['tables'][table]}"
+                               for _, m in sorted(markers.items()) if table in m["tables"])]
+            for table, stored in paths.items()}
+
+
+def load_feed(spark: SparkSession, paths: dict[str, list[str]], feed_line: DataFrame, location: str,
+              mode: str = "stop_file", max_batches: int | None = None) -> dict[int, dict]:
+    """Load ``feed_line`` into the store ``paths``; the grown store appears at ``location``.
 
-    Commits at most ``max_batches`` further batches (all when None) and
-    returns the markers of every committed batch.
+    Commits at most ``max_batches`` further batches (all when None) and returns
+    the markers of every committed batch. Committed batches are not decided
+    again: their loaded rows count as stored. So a batch that appears only
+    after later ones were committed loads next, whatever its id.
     """
-    location = location.rstrip("/")
-    committed = committed_batches(spark, location)
-    feed_line = read_table(spark, folder, "feed_line")
+    out = Output(spark, location)
+    committed = committed_batches(spark, out.location)
+    if out.published():
+        return committed
     batches = [r[0] for r in feed_line.select("batch_id").distinct().orderBy("batch_id").collect()]
     pending = [b for b in batches if b not in committed]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if not pending:
-        return committed
-    store = read_store_paths(spark, input_store_paths(spark, folder))
+    chosen = pending if max_batches is None else pending[:max_batches]
+    if chosen:
+        lines = feed_line.filter(F.col("batch_id").isin(chosen))
+        store = read_store_paths(spark, _with_loaded_rows(paths, committed))
+        _load_batches(spark, store, lines, chosen, out, mode)
+        committed = committed_batches(spark, out.location)
+    if len(chosen) == len(pending):
+        out.publish({"job": "load_feed", "mode": mode, "tables": _with_loaded_rows(paths, committed)})
+    return committed
+
+
+def _load_batches(spark: SparkSession, store: Store, feed_line: DataFrame, batches: list[int],
+                  out: Output, mode: str) -> None:
+    """Decide, write and commit ``batches``, whose lines are ``feed_line``."""
     decided = feed_load.decide_feed(store, feed_line, mode)
-    attempt = f"{location}/attempts/{uuid.uuid4().hex}"
-    chosen = F.col("batch_id").isin(pending)
-    feed_load.feed_outcomes(decided).filter(chosen).write.partitionBy("batch_id") \
-        .parquet(f"{attempt}/outcomes")
-    rejects = (feed_load.feed_outcomes(decided).filter(chosen & (F.col("outcome") != "loaded"))
-               .join(feed_line.select("batch_id", "file", "line_no", "line"),
-                     ["batch_id", "file", "line_no"]))
-    rejects.write.partitionBy("batch_id").parquet(f"{attempt}/rejects")
+    attempt = out.attempt()
+    outcomes = feed_load.feed_outcomes(decided)
+    outcomes.write.partitionBy("batch_id").parquet(f"{attempt}/outcomes")
+    (outcomes.filter(F.col("outcome") != "loaded")
+     .join(feed_line.select("batch_id", "file", "line_no", "line"), ["batch_id", "file", "line_no"])
+     .write.partitionBy("batch_id").parquet(f"{attempt}/rejects"))
     for file, (table, _) in FEED_LAYOUT.items():
-        feed_load.loaded_rows(decided, file).filter(chosen).write.partitionBy("batch_id") \
-            .parquet(f"{attempt}/{table}")
+        feed_load.loaded_rows(decided, file).write.partitionBy("batch_id").parquet(f"{attempt}/{table}")
     for frame in decided.values():
         frame.unpersist()
-    for b in pending:
+    written = {kind: set(list_names(spark, f"{attempt}/{kind}")) for kind in ("outcomes", "rejects", *STORE_TABLES)}
+    for b in batches:
         part = f"batch_id={b}"
         marker = {"batch_id": b, "mode": mode, "base": attempt,
-                  "outcomes": part if path_exists(spark, f"{attempt}/outcomes/{part}") else None,
-                  "rejects": part if path_exists(spark, f"{attempt}/rejects/{part}") else None,
-                  "tables": {t: part for _, (t, _) in FEED_LAYOUT.items()
-                             if path_exists(spark, f"{attempt}/{t}/{part}")}}
-        write_text_atomically(spark, f"{location}/{COMMITS}/{_marker_name(b)}", json.dumps(marker))
-    return committed_batches(spark, location)
+                  "outcomes": part if part in written["outcomes"] else None,
+                  "rejects": part if part in written["rejects"] else None,
+                  "tables": {t: part for t in STORE_TABLES if part in written[t]}}
+        write_text_atomically(spark, f"{out.location}/{COMMITS}/{_marker_name(b)}", json.dumps(marker))
+
+
+def load_feed_run(spark: SparkSession, folder: str, location: str, mode: str = "stop_file",
+                  max_batches: int | None = None) -> dict[int, dict]:
+    """``load_feed`` with the feed lines and the store of ``folder``."""
+    return load_feed(spark, input_store_paths(spark, folder), read_table(spark, folder, "feed_line"),
+                     location, mode, max_batches)
 
 
 def _read_parts(spark: SparkSession, markers: dict[int, dict], kind: str, schema=None
@@ -108,6 +132,8 @@ def _read_parts(spark: SparkSession, markers: dict[int, dict], kind: str, schema
 def load_outcomes(spark: SparkSession, markers: dict[int, dict]) -> DataFrame:
     """Outcome of every line of the committed batches."""
     df = _read_parts(spark, markers, "outcomes")
+    if df is None:
+        return spark.createDataFrame([], feed_load.OUTCOMES)
     return df.select(*feed_load.OUTCOME_COLUMNS)
 
 
@@ -142,6 +168,15 @@ def restart_feed_load(spark: SparkSession, folder: str, location: str | None = N
     return load_outcomes(spark, load_feed_run(spark, folder, location, "stop_file"))
 
 
+def load_folders(spark: SparkSession, feeds: str, store: str, location: str, mode: str = "stop_file") -> DataFrame:
+    """Load the text files under ``feeds`` (one numbered folder per batch) into ``store``.
+
+    The grown store is published at ``location``; returns one outcome row per line.
+    """
+    return load_outcomes(spark, load_feed(spark, input_store_paths(spark, store), read_feed_folders(spark, feeds),
+                                          location, mode))
+
+
 def feed_load_summary(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Per batch and file: how many lines a stop-file load loaded, rejected and skipped."""
     return feed_load.feed_load_summary(load_feed_stop_file(spark, folder, location))
