@@ -73,7 +73,7 @@ def test_jdbc_round_trip_preserves_rows_and_types(spark, data_root):
     assert {r.table_name: r.rows_written for r in counts} == {n: df.count() for n, df in store.tables().items()}
     with pytest.raises(AnalysisException):  # tables that exist are not replaced unasked
         jdbc.copy_store(spark, store, url)
-    back = jdbc.read_store(spark, url, store)
+    back = jdbc.read_store(spark, url)
     for name, df in store.tables().items():
         other = back.tables()[name]
         assert other.schema == df.schema
