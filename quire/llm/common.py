@@ -59,11 +59,15 @@ def slices(batches, size: int = TEXTS_AT_ONCE):
             yield batch.slice(start, size)
 
 
+#: Longer words are hardly ever met again, and aren't kept between texts.
+LONGEST_KEPT = 200
+
+
 class WordCache(dict):
     """What ``function`` makes of each word, kept between texts.
 
     Most words of a text are frequent ones. A cache that holds ``limit`` words
-    starts again from empty, which bounds its memory.
+    starts again from empty, and long words aren't kept, which bounds its memory.
     """
 
     def __init__(self, function, limit: int = 900_000):
@@ -71,6 +75,8 @@ class WordCache(dict):
         self.function, self.limit = function, limit
 
     def __missing__(self, word):
+        if len(word) > LONGEST_KEPT:
+            return self.function(word)
         if len(self) >= self.limit:
             self.clear()
         value = self[word] = self.function(word)

@@ -83,10 +83,22 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def follow_the_leader(vectors: np.ndarray, labels: np.ndarray, classes: int, epochs: int = 8, rate: float = 1.0,
+#: A text's n-grams and their values, both of the same length.
+SparseVector = tuple[np.ndarray, np.ndarray]
+
+
+def together(vectors: list[SparseVector]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that occur in some vector, and a small matrix of their values."""
+    used, at = np.unique(np.concatenate([grams for grams, _ in vectors]), return_inverse=True)
+    matrix = np.zeros((len(vectors), len(used)), np.float32)
+    matrix[np.repeat(np.arange(len(vectors)), [len(grams) for grams, _ in vectors]), at] = np.concatenate([v for _, v in vectors])
+    return used, matrix
+
+
+def follow_the_leader(vectors: list[SparseVector], labels: np.ndarray, classes: int, epochs: int = 8, rate: float = 1.0,
                       l1: float = 0.02, l2: float = 0.01, batch: int = 16, seed: int = 0) -> np.ndarray:
     """Weights by FTRL-proximal steps on small batches."""
-    pull, energy = np.zeros((vectors.shape[1], classes)), np.zeros((vectors.shape[1], classes))
+    pull, energy = np.zeros((1 << BITS, classes)), np.zeros((1 << BITS, classes))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) > l1, -(z - np.sign(z) * l1) / ((1 + np.sqrt(n)) / rate + l2), 0)
@@ -95,8 +107,8 @@ def follow_the_leader(vectors: np.ndarray, labels: np.ndarray, classes: int, epo
     for _ in range(epochs):
         order = random.permutation(len(labels))
         for rows in (order[i:i + batch] for i in range(0, len(order), batch)):
-            used = np.flatnonzero(vectors[rows].any(0))
-            x, w = vectors[np.ix_(rows, used)], weights(pull[used], energy[used])
+            used, x = together([vectors[row] for row in rows])
+            w = weights(pull[used], energy[used])
             slope = x.T @ (softmax(x @ w) - np.eye(classes)[labels[rows]]) / len(rows)
             more = energy[used] + slope ** 2
             pull[used] += slope - (np.sqrt(more) - np.sqrt(energy[used])) / rate * w
@@ -118,6 +130,7 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel | None:
     How many texts have each n-gram is counted over all rows. The weights are
     fitted on the driver to at most ``per_language`` texts of each language,
     those whose ids have the least hashes; every fifth sets the temperature.
+    Only the n-grams that a text has are sent and held.
     """
     docs = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
 
@@ -131,26 +144,40 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel | None:
     def vectors(batches):
         for batch in slices(batches, AT_ONCE):
             counts, _ = letter_runs(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([x.astype("<f2").tobytes() for x in np.log1p(counts)])],
-                                             ["lang", "counts"])
+            found = [np.flatnonzero(row) for row in counts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1), pa.array([grams.astype("<u2").tobytes() for grams in found]),
+                 pa.array([np.log1p(row[grams]).astype("<f2").tobytes() for row, grams in zip(counts, found)])],
+                ["lang", "grams", "logs"])
 
     seen = np.zeros((1 << BITS) + 1)
     for gram, texts in in_python(docs.select("text"), count, "gram long, texts long").groupBy("gram").agg(F.sum("texts")).collect():
         seen[gram] = texts
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
-              .filter(F.col("n") <= per_language).select("doc_id").distinct())
-    sample = in_python(docs.join(chosen, "doc_id", "left_semi").select("text", "lang"), vectors, "lang string, counts binary").collect()
+    def first(rows: DataFrame, *order) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), *order))
+        return rows.withColumn("n", rank).filter(F.col("n") <= per_language)
+
+    # At most per_language ids of each language, so they can be sent to every task.
+    # An id may be that of many rows, of which no more are taken either.
+    chosen = F.broadcast(first(docs.select("doc_id", "lang"), "doc_id").select("doc_id").distinct())
+    texts = first(docs.join(chosen, "doc_id", "left_semi"), "text").select("text", "lang")
+    sample = in_python(texts, vectors, "lang string, grams binary, logs binary").collect()
     if not sample:
         return None
     sample.sort()
     languages = sorted({row.lang for row in sample})
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32) + 1
-    x = weigh(np.expm1(np.array([np.frombuffer(row.counts, "<f2") for row in sample], np.float32)), idf)
+    x = []
+    for row in sample:
+        grams = np.frombuffer(row.grams, "<u2").astype(np.int64)
+        values = np.frombuffer(row.logs, "<f2").astype(np.float32) * idf[grams]
+        x.append((grams, values / max(np.linalg.norm(values), 1e-9)))
     y = np.array([languages.index(row.lang) for row in sample])
-    apart = np.arange(len(y)) % 5 == 4
-    weights = follow_the_leader(x[~apart], y[~apart], len(languages))
-    return LanguageModel(languages, idf, weights, best_temperature(x[apart] @ weights, y[apart]))
+    fitted = [i for i in range(len(x)) if i % 5 < 4]
+    apart = [i for i in range(len(x)) if i % 5 == 4]
+    weights = follow_the_leader([x[i] for i in fitted], y[fitted], len(languages))
+    logits = np.array([values @ weights[grams] for grams, values in (x[i] for i in apart)]).reshape(len(apart), len(languages))
+    return LanguageModel(languages, idf, weights, best_temperature(logits, y[apart]))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, columns: list[str] | None = None) -> DataFrame:

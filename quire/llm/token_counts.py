@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm.common import documents, in_python, slices, tokenizer_file
+from quire.llm.common import LONGEST_KEPT, documents, in_python, slices, tokenizer_file
 
 NEVER = np.int64(1) << 60
 #: What a piece vocabulary writes for a space.
@@ -132,7 +132,11 @@ class PieceCounter:
         if new := list(set().union(*words).difference(self.known)):
             self.known.update(zip(new, self.count_words(new).tolist()))
         known = self.known
-        return [sum(map(known.__getitem__, x)) for x in words]
+        counts = [sum(map(known.__getitem__, x)) for x in words]
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del known[word]
+        return counts
 
 
 @functools.lru_cache(maxsize=2)

@@ -4,12 +4,14 @@ A text is normalised (NFC, lower case), cut into words, and each word's UTF-8
 bytes are merged by rank. The merge keeps two short arrays for a word: where
 its parts begin, and the rank of joining each part with the next. It scans for
 the least rank, deletes that boundary and refreshes the two ranks beside it.
+Long words, for which each scan would be long, take the least rank from a heap.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import heapq
 import json
 import re
 import unicodedata
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.llm.common import WordCache, byte_letters, documents, in_python, slices, tokenizer_file
 
 NEVER = 1 << 60
+#: Words of more letters go to the heap.
+LONG = 300
 
 
 class WordBPE:
@@ -49,6 +53,8 @@ class WordBPE:
         text, rank = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters), self.ranks.get
         last = len(text) - 1
         text += self.end
+        if last >= LONG:
+            return self.ids_of(self.merge_long(text, last))
         starts = [*range(last + 1), len(text)]
         near = [rank((text[i:i + 2], 1), NEVER) for i in range(last - 1)]
         if last:
@@ -62,9 +68,35 @@ class WordBPE:
             if i:
                 a, b, c = starts[i - 1:i + 2]
                 near[i - 1] = rank((text[a:c], b - a), NEVER)
-        parts = [text[a:b] for a, b in zip(starts, starts[1:])]
+        return self.ids_of([text[a:b] for a, b in zip(starts, starts[1:])])
+
+    def ids_of(self, parts: list[str]) -> bytes:
         return np.array([self.ids[part] for part in parts if part in self.ids], np.int32).tobytes()
 
+    def merge_long(self, text: str, last: int) -> list[str]:
+        """Parts of a long word: the same merges, with the least rank and then the leftmost on top of a heap."""
+        end = [*range(1, last + 1), len(text)]  # where the part that begins here ends; 0 once it was joined
+        before = [*range(-1, last)]
+
+        def pair(a: int) -> tuple[int, int, int] | None:
+            b = end[a]
+            rank = self.ranks.get((text[a:end[b]], b - a)) if b <= last else None
+            return None if rank is None else (rank, a, end[b])
+
+        heap = [p for p in map(pair, range(last + 1)) if p]
+        heapq.heapify(heap)
+        while heap:
+            _, a, c = top = heapq.heappop(heap)
+            if not end[a] or top != pair(a):
+                continue  # one of the two parts has changed since
+            end[end[a]], end[a] = 0, c
+            if c <= last:
+                before[c] = a
+            for p in (pair(a), pair(before[a]) if a else None):
+                if p:
+                    heapq.heappush(heap, p)
+        return [text[a:b] for a, b in enumerate(end) if b]
+
     def encode_piece(self, piece: str) -> bytes:
         """Ids of a text without spaces, special tokens included."""
         found = []
