@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -175,3 +176,53 @@ def test_url_templates_learn_from_labelled_urls(spark):
     verdicts = {(r.path[:6], r.rule is None, r.verdict) for r in judge_urls(pages, rules).collect()}
     assert verdicts == {("/shop/", False, "block"), ("/shop/", True, "block"), ("/news/", True, "allow")}
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def plain_templates(rows, rules, min_children=20, max_share=0.05, tolerance=0.25, levels=12):
+    """Template and smoothed blocked share of (host, path, label) rows, one place after another."""
+    shapes = [re.sub("[0-9]+", "0", path).split("/") for _, path, _ in rows]
+    templates = [[] for _ in rows]
+    for level in range(1, levels + 1):
+        places = {}
+        for i, parts in enumerate(shapes):
+            if level < len(parts):
+                places.setdefault((rows[i][0], *templates[i]), []).append(i)
+        for members in places.values():
+            counts = Counter(shapes[i][level] for i in members)
+            for i in members:
+                segment = shapes[i][level]
+                rare = len(counts) >= min_children and counts[segment] < max_share * len(members)
+                templates[i].append(re.sub(r"^[^.]+", "*", segment) if "0" in segment or rare else segment)
+    branches = {}
+    for (host, _, label), template in zip(rows, templates):
+        forms = branches.setdefault(host, {}).setdefault(template[0] if template else "", {})
+        forms.setdefault(tuple(template[1:]), []).append(label)
+
+    def alike(a, b):
+        labels = [[x for form in forms.values() for x in form] for forms in (a, b)]
+        known = [[x == "block" for x in found if x] for found in labels]
+        if all(known) and abs(sum(known[0]) / len(known[0]) - sum(known[1]) / len(known[1])) > tolerance:
+            return False
+        return len(a.keys() & b.keys()) > 1 and sum(min(len(a[f]) / len(labels[0]), len(b[f]) / len(labels[1])) for f in a.keys() & b.keys()) >= 1 - tolerance - 1e-9
+
+    result = []
+    for (host, _, _), template in zip(rows, templates):
+        own = branches[host][template[0] if template else ""]
+        found = [x for forms in branches[host].values() if forms is own or alike(own, forms) for x in forms.get(tuple(template[1:]), []) if x]
+        result.append(("".join("/" + x for x in template), (found.count("block") + 5) / (len(found) + 10)))
+    return result
+
+
+def test_url_templates_equal_the_plain_version(spark):
+    random.seed(16)
+    names = [f"{a}{b}" for a in "bcdfghjkl" for b in ("ar", "el", "in", "ot", "um")]
+    paths = ["/p/{0}/{1}", "/p/{0}/{1}", "/en/7{2}/x.html", "/de/8{2}/x.html", "/de/8{2}/", "/blog/{3}/{0}.php", "/{0}", "", "/"]
+    rules = {"a.org/p/b": "block", "a.org/p/c": "block", "a.org/p/d": "allow", "b.org/en/": "block", "b.org/blog/en/": "allow"}
+    urls = [random.choice(["a.org", "b.org", "c.org"]) + random.choice(paths).format(
+        random.choice(names), random.choice(names), random.randint(0, 99), random.choice(["en", "de"])) for _ in range(3000)]
+    pages = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(urls)], "page_id long, url string")
+    found = sorted(judge_urls(pages, rules).collect())
+    expected = plain_templates([(r.host, r.path, rules.get(r.rule)) for r in found], rules)
+    assert [(r.template, round(r.blocked_share, 9)) for r in found] == [(t, round(share, 9)) for t, share in expected]
+    nested = {r.template for r in found if r.path.startswith("/p/")}
+    assert nested == {"/p/*/*"} and {r.verdict for r in found if r.rule is None and r.host == "b.org" and "/de/" in r.path} >= {"allow"}
