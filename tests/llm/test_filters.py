@@ -139,6 +139,21 @@ def test_equal_items_and_short_items_beside_long_ones(spark, table):
     assert sorted((r.doc_id, r.item_id) for r in found) == [*((1, i) for i in range(8)), (2, 8)]
 
 
+def test_short_items_in_ordinary_language(spark, table):
+    """Questions made up for the test aren't found in manuals that don't hold them, whatever the other items are."""
+    import argparse, asyncio, collections, datetime, decimal, email, http, json, logging, subprocess, threading, typing, unittest
+
+    modules = [argparse, asyncio, collections, datetime, decimal, email, http, json, logging, subprocess, threading, typing, unittest]
+    manuals = sorted({x.__doc__ for m in modules for x in [m, *vars(m).values()] if isinstance(getattr(x, "__doc__", None), str)})
+    question = "What is the name of the city that is the capital of France?"
+    others = ["How many of the words in a text are the same as those in the other, if the order of all of them is to be kept, and "
+              "which of these is the one that a reader of both would be the first to see when they are side by side on a page?"]
+    rows = [*enumerate(manuals), (9000, manuals[0] + " " + question.replace("name of the", "") + " " + manuals[1])]
+    for items in ([question], [question, *others]):
+        benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+        assert [(r.doc_id, r.item_id) for r in contaminated(table(rows), benchmark).collect()] == [(9000, 0)]
+
+
 def test_only_given_answers_are_needed(spark, table):
     random.seed(10)
     words = [f"term{i}" for i in range(3000)]
