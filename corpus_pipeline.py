@@ -17,6 +17,14 @@ from quire.llm.simhash import near_duplicates
 from quire.llm.word_bpe import encode_documents
 
 
+def unused_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have yet."""
+    name = "key"
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, or without letters if no language could be learned."""
     model = train(docs)
@@ -30,10 +38,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the document with the least id of each near-duplicate group; those without an id come last."""
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
                    F.xxhash64("text").alias("copy"))
-    keyed = docs.withColumn("key", key)
-    first = (near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
-             .filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct())
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    name = unused_name(docs)
+    keyed = docs.withColumn(name, key)
+    first = (near_duplicates(keyed.select(F.col(name).alias("doc_id"), "text"))
+             .filter("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct())
+    return keyed.join(first, name, "left_semi").dropDuplicates([name]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +55,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     # Documents without an id are told apart by their text.
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    found = contaminated(keyed.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return keyed.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
+    name = unused_name(docs)
+    keyed = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    found = contaminated(keyed.select(F.col(name).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(found.select(F.col("doc_id").alias(name)).distinct(), name, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
