@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.session import ship_package
+from quire.operators.running import RANGE, with_running
+from quire.session import checkpointed, ship_package
 
 CART_FOLD_SCHEMA = ("cart_seq long, line_no long, outcome string, stock_before long")
 # An ISBN with more cart lines than this is admitted in parallel chunks.
@@ -33,7 +34,6 @@ MAX_CHUNKS = 1 << 16
 # Widest stock range (values) for which chunk stock-after tables are built;
 # wider ranges use the sequential fold.
 MAX_DOMAIN = 1 << 16
-ALTER_FOLD_SCHEMA = ("seq long, outcome string, quantity_after long, copies_after long")
 
 
 def _sorted_by_isbn(events: DataFrame, order: list[str]) -> DataFrame:
@@ -253,88 +253,82 @@ def _replay_chunk(strict: bool):
     return replay
 
 
-def fold_alterations(events: DataFrame) -> DataFrame:
-    """Apply add and remove requests in seq order, per ISBN.
+def _contested_runner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide contested alterations, sorted by (isbn, seq): memory holds one
+    batch and the lines that contested requests of the current book changed."""
+    isbn, taken, lines = None, 0, {}
+    for pdf in batches:
+        fits = np.zeros(len(pdf), dtype=bool)
+        for i, (book, order, add, q, stock, line) in enumerate(zip(
+                pdf["isbn"], pdf["order_id"], pdf["add"], pdf["quantity"], pdf["stock"], pdf["line"])):
+            if book != isbn:
+                isbn, taken, lines = book, 0, {}
+            fits[i] = q <= (stock - taken if add else line + lines.get(order, 0))
+            if fits[i]:
+                move = q if add else -q
+                taken += move
+                lines[order] = lines.get(order, 0) + move
+        yield pd.DataFrame({"seq": pdf["seq"], "fits": fits})
+
+
+def _with_moves(df: DataFrame, moves: dict[str, F.Column], width: int) -> DataFrame:
+    """``df`` with running sums of ``moves`` over each book (``book_<name>``) and
+    over each order line (``line_<name>``)."""
+    by_book = with_running(df, ["isbn"], "seq", {f"book_{k}": v for k, v in moves.items()}, width=width)
+    return with_running(by_book, ["isbn", "order_id"], "seq", {f"line_{k}": v for k, v in moves.items()}, width=width)
+
+
+def decide_in_sequence(events: DataFrame, width: int = RANGE) -> DataFrame:
+    """Apply add and remove requests in seq order, each book's in parallel.
 
     ``events``: isbn, seq, order_id, act ('add', 'remove' or NULL), quantity,
     pre (an outcome already decided, or NULL), book_known, stock, line_known,
-    line_qty. Every request passes through so that it can report the line and
-    stock values after it; only undecided ones change state.
+    line_qty; a written table, since it is read several times. Returns seq,
+    outcome, quantity_after and copies_after.
 
     add q: rejected when q exceeds the stock (NULL or unknown stock reads 0);
     else the line grows and stock falls. remove q: rejected when q exceeds the
     line (NULL reads 0); else the line shrinks and stock grows. NULL values
     stay NULL when updated; an unknown book's stock stays absent.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_isbn = None
-        stock = 0
-        stock_null = True
-        book_known = False
-        lines: dict = {}
-        for pdf in batches:
-            n = len(pdf)
-            isbns = pdf["isbn"].to_numpy()
-            orders = pdf["order_id"].to_numpy()
-            act = pdf["act"].to_numpy()
-            pre = pdf["pre"].to_numpy()
-            qty, qty_null = _nullable_ints(pdf["quantity"])
-            st0, st0_null = _nullable_ints(pdf["stock"])
-            ln0, ln0_null = _nullable_ints(pdf["line_qty"])
-            bk = pdf["book_known"].to_numpy()
-            lk = pdf["line_known"].to_numpy()
-            outcome = np.empty(n, dtype=object)
-            q_after = np.zeros(n, dtype="int64")
-            q_after_null = np.ones(n, dtype=bool)
-            c_after = np.zeros(n, dtype="int64")
-            c_after_null = np.ones(n, dtype=bool)
-            for i in range(n):
-                if isbns[i] != cur_isbn:
-                    cur_isbn = isbns[i]
-                    book_known = bool(bk[i])
-                    stock, stock_null = int(st0[i]), bool(st0_null[i]) or not book_known
-                    lines = {}
-                line = None
-                if lk[i]:
-                    line = lines.get(orders[i])
-                    if line is None:
-                        line = [int(ln0[i]), bool(ln0_null[i])]
-                        lines[orders[i]] = line
-                if pre[i] is not None:
-                    outcome[i] = pre[i]
-                else:
-                    q = int(qty[i])
-                    if act[i] == "add":
-                        if q > (0 if stock_null else stock):
-                            outcome[i] = "insufficient_stock"
-                        else:
-                            outcome[i] = "applied"
-                            if not line[1]:
-                                line[0] += q
-                            if not stock_null:
-                                stock -= q
-                    else:
-                        if q > (0 if line[1] else line[0]):
-                            outcome[i] = "insufficient_quantity"
-                        else:
-                            outcome[i] = "applied"
-                            if not line[1]:
-                                line[0] -= q
-                            if not stock_null:
-                                stock += q
-                if line is not None and not line[1]:
-                    q_after[i], q_after_null[i] = line[0], False
-                if book_known and not stock_null:
-                    c_after[i], c_after_null[i] = stock, False
-            yield pd.DataFrame({
-                "seq": pdf["seq"].to_numpy(),
-                "outcome": outcome,
-                "quantity_after": _as_nullable(q_after, q_after_null),
-                "copies_after": _as_nullable(c_after, c_after_null),
-            })
 
-    cols = events.select("isbn", "seq", "order_id", "act", "quantity", "pre", "book_known",
-                         F.col("stock").cast("long").alias("stock"), "line_known",
-                         F.col("line_qty").cast("long").alias("line_qty"))
-    return _sorted_by_isbn(cols, ["seq"]).mapInPandas(run, ALTER_FOLD_SCHEMA)
+    Whatever earlier requests turn out to do, stock and lines stay between two
+    running sums. A request that fits the lower one is applied and one that
+    exceeds the upper one is rejected, both without knowing the others'
+    outcomes. Only requests between the two are contested: they alone go
+    through a sorted fold per book, on top of the sums of all decided moves.
+    """
+    ship_package(events.sparkSession)
+    add = F.col("act") == "add"
+    stock = F.when(F.col("book_known"), F.col("stock").cast("long"))
+    line = F.col("line_qty").cast("long")
+    refusal = F.when(add, "insufficient_stock").otherwise("insufficient_quantity")
+    q = F.col("quantity")
+    # Against an absent value nothing is uncertain: it reads 0 throughout.
+    blind = F.when(F.when(add, stock).otherwise(line).isNull(), F.when(q <= 0, "applied").otherwise(refusal))
+    events = events.select("isbn", "seq", "order_id", "act", "quantity", "line_known",
+                           stock.alias("stock"), line.alias("line_qty"), F.coalesce("pre", blind).alias("outcome"),
+                           F.when(add, q).otherwise(-q).alias("move"))
+    move, outcome = F.col("move"), F.col("outcome")
+    known = F.when(outcome == "applied", move)
+    open_ = outcome.isNull()
+
+    # Bounds include the request itself, whose own part is taken off again.
+    least, most = F.when(open_, F.least(move, F.lit(0))), F.when(open_, F.greatest(move, F.lit(0)))
+    low, high = F.coalesce(known, least, F.lit(0)), F.coalesce(known, most, F.lit(0))
+    bounds = _with_moves(events, {"low": low, "high": high}, width)
+    surely = F.when(add, F.col("stock") - F.col("book_high") + high).otherwise(F.col("line_qty") + F.col("line_low") - low)
+    at_most = F.when(add, F.col("stock") - F.col("book_low") + low).otherwise(F.col("line_qty") + F.col("line_high") - high)
+    bounded = checkpointed(bounds.withColumn("outcome", F.coalesce(
+        outcome, F.when(q <= surely, "applied").when(q > at_most, refusal))).select(*events.columns))
+
+    placed = _with_moves(bounded, {"settled": F.coalesce(known, F.lit(0))}, width)
+    contested = placed.filter(open_).select(
+        "isbn", "seq", "order_id", add.alias("add"), "quantity",
+        F.coalesce(F.col("stock") - F.col("book_settled"), F.lit(0)).alias("stock"),
+        F.coalesce(F.col("line_qty") + F.col("line_settled"), F.lit(0)).alias("line"))
+    fits = _sorted_by_isbn(contested, ["seq"]).mapInPandas(_contested_runner, "seq long, fits boolean")
+    decided = checkpointed(bounded.join(fits, "seq", "left").withColumn(
+        "outcome", F.coalesce(outcome, F.when(F.col("fits"), "applied").otherwise(refusal))).drop("fits"))
+    return _with_moves(decided, {"moved": F.coalesce(known, F.lit(0))}, width).select(
+        "seq", "outcome", F.when(F.col("line_known"), F.col("line_qty") + F.col("line_moved")).alias("quantity_after"),
+        (F.col("stock") - F.col("book_moved")).alias("copies_after"))

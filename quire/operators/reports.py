@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.formats import is_month, iso_date
+from quire.operators.running import with_running
 from quire.schema import DEFAULT_STORED_DATE, MONEY_SUM
 from quire.store import STORE_RULE_SQL, Store
 
@@ -84,13 +85,11 @@ def effective_date(book_order: DataFrame, requests: DataFrame,
                        latest_order_date(book_order).scalar())
     reqs = (requests.filter(F.col("kind") == "date")
             .select("seq", "value", iso_date(F.col("value")).alias("_d")))
-    before = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prior = F.greatest(start, F.max("_d").over(before))
-    return reqs.select(
-        "seq", "value",
-        (F.col("_d").isNotNull() & (prior.isNull() | (F.col("_d") >= prior))).alias("accepted"),
-        F.greatest(start, F.max("_d").over(upto)).alias("as_of"))
+    current = F.greatest(start, F.col("_latest"))
+    # A proposal that isn't earlier than the current date is itself the maximum so far.
+    return with_running(reqs, [], "seq", maxima={"_latest": F.col("_d")}).select(
+        "seq", "value", F.coalesce(F.col("_d") == current, F.lit(False)).alias("accepted"),
+        current.alias("as_of"))
 
 
 def _shipped_by_month(book_order: DataFrame) -> DataFrame:
