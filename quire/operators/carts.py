@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import full_match, zero_pad8
 from quire.operators.fold import fold_cart_lines
 from quire.operators.lookups import distinct_cart_lines
+from quire.operators.running import with_running
 from quire.schema import MONEY
 from quire.store import STORE_RULE_SQL, Store
 
@@ -167,3 +168,26 @@ def line_outcomes(admitted: DataFrame, ids: DataFrame) -> DataFrame:
     """Per cart line: its outcome and its cart's new order id (NULL if none)."""
     return (admitted.join(ids, "cart_seq", "left")
             .select("cart_seq", "line_no", "outcome", "order_id"))
+
+
+def unmet_demand(store: Store, admitted: DataFrame) -> DataFrame:
+    """Books with cart lines refused for lack of stock, and what would have served all.
+
+    ``extra_copies`` is the least addition to a book's stock with which every
+    line of it by a known customer is applied. All lines then take their copies,
+    so each must fit what the carts before its own leave: the need of a cart is
+    its largest line plus all quantities of earlier carts, a running sum.
+    ``admitted`` (from ``admit_cart_lines``) is read several times: pass a
+    written table.
+    """
+    refused = (admitted.filter(F.col("outcome") == "insufficient_stock").groupBy("isbn")
+               .agg(F.count("*").alias("refused_lines"), F.sum("quantity").cast("bigint").alias("refused_copies"),
+                    F.countDistinct("customer_id").alias("customers")))
+    taking = (admitted.filter(F.col("outcome").isin("applied", "insufficient_stock"))
+              .groupBy("isbn", "cart_seq").agg(F.sum("quantity").alias("taken"), F.max("quantity").alias("largest")))
+    needed = (with_running(taking, ["isbn"], "cart_seq", {"upto": F.col("taken")})
+              .groupBy("isbn").agg(F.max(F.col("upto") - F.col("taken") + F.col("largest")).alias("needed")))
+    stock = F.coalesce("no_of_copies", F.lit(0))
+    return (store.book.join(refused, "isbn").join(needed, "isbn")
+            .select("isbn", "title", "refused_lines", "refused_copies", "customers",
+                    F.greatest(F.col("needed") - stock, F.lit(0)).cast("bigint").alias("extra_copies")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.formats import is_month, iso_date
@@ -138,6 +138,15 @@ SELECT o.customer_id, count(*) AS orders,
 FROM clean_orders o JOIN clean_customer c USING (customer_id)
 GROUP BY o.customer_id
 """
+CUSTOMER_RETENTION_SQL = "WITH" + STORE_RULE_SQL + """,
+months AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month
+           FROM clean_orders WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS first FROM months GROUP BY customer_id)
+SELECT strftime(first, '%Y-%m') AS first_month,
+       CAST(date_diff('month', first, month) AS INTEGER) AS months_later, count(*) AS customers
+FROM months JOIN firsts USING (customer_id)
+GROUP BY ALL
+"""
 AUTHOR_SALES_SQL = "WITH" + STORE_RULE_SQL + """,
 sales AS (SELECT t.isbn, t.total FROM
             (SELECT isbn, sum(quantity) AS total FROM clean_lines GROUP BY isbn) t
@@ -162,6 +171,23 @@ def customer_spend(store: Store) -> DataFrame:
                  F.max("order_date").alias("last_order_date")))
 
 
+def customer_retention(book_order: DataFrame) -> DataFrame:
+    """How many of the customers who first ordered in a month ordered again later.
+
+    One row per first month and later month with an order of such a customer;
+    ``months_later`` 0 is the first month itself. Orders of any status count,
+    those without a customer don't. A customer has at most one row per month
+    before months are compared, however many orders they placed.
+    """
+    months = (book_order.filter(F.col("customer_id").isNotNull())
+              .select("customer_id", F.trunc("order_date", "month").alias("month")).distinct())
+    later = ((F.year("month") - F.year("first")) * 12 + F.month("month") - F.month("first"))
+    return (months.withColumn("first", F.min("month").over(Window.partitionBy("customer_id")))
+            .groupBy(F.date_format("first", "yyyy-MM").alias("first_month"),
+                     later.cast("int").alias("months_later"))
+            .agg(F.count("*").alias("customers")))
+
+
 def reorder_report(store: Store, as_of, days: int = 30) -> DataFrame:
     """Books whose stock is below the copies ordered in the ``days`` days that
     end with ``as_of``. A NULL stock reads 0."""

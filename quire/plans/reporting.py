@@ -81,3 +81,7 @@ def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def author_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.author_sales(read_clean_store(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_retention(read_clean_store(spark, folder).book_order)

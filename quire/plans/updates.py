@@ -21,7 +21,7 @@ from quire.plans import buckets
 from quire.plans.publish import (Output, input_store_paths, read_published_store,
                                  read_store_paths)
 from quire.schema import DEFAULT_STORED_DATE, MONEY
-from quire.session import new_output_location
+from quire.session import checkpointed, new_output_location
 from quire.sources.tables import read_table
 from quire.store import Store
 
@@ -158,6 +158,13 @@ def placed_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return carts.placed_order_lines(admitted, ids)
 
 
+def unmet_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """What the carts asked for and didn't get for lack of stock, per book."""
+    store, cart_line = _clean_inputs(spark, folder)
+    clean = store.clean()
+    return carts.unmet_demand(clean, checkpointed(carts.admit_cart_lines(clean, cart_line)))
+
+
 def stock_after_orders(spark: SparkSession, folder: str) -> DataFrame:
     store, cart_line = _clean_inputs(spark, folder)
     clean = store.clean()
