@@ -1,24 +1,17 @@
 """Document quality: counts of repetition, and how far a text is from its language.
 
-Each text's character classes and common words are compared with those of all
-documents of its language by the Jensen-Shannon distance. Everything here is a
-DataFrame expression.
+Each text's character classes and common words are compared with those of the
+other documents of its language by the Jensen-Shannon distance. The common words
+are learned from the documents. Everything here is a DataFrame expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.llm.common import documents, stored
 
-#: Frequent function words of each language.
-COMMON_WORDS = {
-    "de": "auf das dem den der die ein ist mit und von zu".split(),
-    "en": "and for from in is of on that the this to with".split(),
-    "es": "con de del el en la las los para que se una".split(),
-    "fr": "dans de des du en est et la le les pour une".split(),
-}
 #: Characters that count as each class; any other character is in a class of its own.
 CLASSES = {"upper": r"\p{Lu}", "letter": r"[\p{L}\p{M}&&[^\p{Lu}]]", "digit": r"\p{N}", "space": r"[\s]",
            "stop": r"[.,;:!?'\"()-]"}
@@ -59,19 +52,28 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) >= WINDOW, bound(F.transform(words, lambda w: F.xxhash64(w)), over)).otherwise(F.lit(0).cast("long"))
 
 
-def measures(text: Column, lang: Column) -> Column:
-    """A struct of all counts of one text."""
-    listed = sorted({w for ws in COMMON_WORDS.values() for w in ws})
-    own = F.coalesce(*[F.when(lang == k, F.array(*map(F.lit, ws))) for k, ws in COMMON_WORDS.items()],
-                     F.array(*map(F.lit, listed)))
+def common_words(docs: DataFrame, how_many: int) -> DataFrame:
+    """Per ``lang``, the words that most of its documents use, as array ``listed``.
+
+    A word counts once a document, so that repetitive texts add no words.
+    """
+    words = F.array_distinct(F.filter(F.split(F.lower("text"), SPACES + "+"), lambda w: w != ""))
+    ranks = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    return (docs.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+            .withColumn("rank", F.row_number().over(ranks)).filter(F.col("rank") <= how_many)
+            .groupBy("lang").agg(F.array_sort(F.collect_list("word")).alias("listed")))
+
+
+def measures(text: Column, listed: Column) -> Column:
+    """A struct of all counts of one text; ``listed`` are its language's common words."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]"))
 
     def of_words(words: Column) -> Column:
-        common = F.filter(F.transform(words, F.lower), lambda w: w.isin(listed))
+        common = F.filter(F.transform(words, F.lower), lambda w: F.array_contains(listed, w))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             repeated_words(words).alias("n_repeat_words"),
-            bound(common, lambda found: F.transform(own, lambda word: count_where(found, lambda w: w == word))).alias("common"))
+            bound(common, lambda found: F.transform(listed, lambda word: count_where(found, lambda w: w == word))).alias("common"))
 
     size = F.length(text)
     classes = [size - F.length(F.regexp_replace(text, pattern, "")) for pattern in CLASSES.values()]
@@ -99,7 +101,7 @@ def js_distance(p: Column, q: Column) -> Column:
 
 
 def judge_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_distance: float = 0.29,
-                  min_chars: int = 100, min_words: int = 50) -> DataFrame:
+                  min_chars: int = 100, min_words: int = 50, common: int = 20, min_others: int = 20) -> DataFrame:
     """Quality counts and verdict of each document.
 
     Columns: ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -108,31 +110,52 @@ def judge_quality(docs: DataFrame, max_class_distance: float = 0.25, max_word_di
     A document fails the base rules with under 20 words, or with over 30 % of
     its words in repeated windows of eight. Else it is kept unless a distance
     is too large; texts under ``min_chars`` or ``min_words`` are too short for
-    the comparison and pass it. The reference of a language is the sum over all
-    its documents that pass the base rules; documents without a language are
-    compared with each other. A null or empty text has no words and fails.
-    Every row gives one row; other columns are ignored.
+    the comparison and pass it. The reference of a language is the sum over its
+    other documents that pass the base rules, with ``common`` learned words.
+    Where these are under ``min_others``, the character classes are compared
+    with the other documents of all languages, and words aren't compared; with
+    too few of those as well, the document is kept. Documents without a
+    language are compared with each other. A null or empty text has no words
+    and fails. Every row gives one row; other columns are ignored.
     """
     text, lang = F.coalesce(F.col("text").cast("string"), F.lit("")), F.coalesce(F.col("lang").cast("string"), F.lit(""))
-    counts = stored(docs.select("doc_id", lang.alias("lang"), text.alias("text"))
-                    .select("doc_id", "lang", measures(F.col("text"), F.col("lang")).alias("m"))
+    texts = docs.select("doc_id", lang.alias("lang"), text.alias("text"))
+    # One row a language, in a file: Spark knows its size and broadcasts it only if small.
+    listed = stored(common_words(texts, common), "common-words")
+    counts = stored(texts.join(listed, "lang", "left")
+                    .select("doc_id", "lang", measures(F.col("text"), F.coalesce("listed", F.array().cast("array<string>"))).alias("m"))
                     .select("doc_id", "lang", "m.of_words.*", "m.word_chars", "m.n_symbols", "m.n_dup_lines",
                             "m.classes", "m.size"), "quality")
     counts = counts.withColumn("base_failed", (F.col("n_words") < 20)
                                | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-    longest = max(len(CLASSES), len({w for ws in COMMON_WORDS.values() for w in ws}))
-    total = lambda name: F.filter(F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(longest)]), lambda n: n.isNotNull())
+
+    def total(name: str, length: int) -> Column:
+        return F.filter(F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(length)]), lambda n: n.isNotNull())
+
     reference = (counts.filter(~F.col("base_failed")).groupBy("lang").agg(
-        total("classes").alias("all_classes"), F.sum("size").alias("all_size"),
-        total("common").alias("all_common"), F.sum("n_words").alias("all_words")))
-    by_class = js_distance(shares(F.col("classes"), F.col("size")), shares(F.col("all_classes"), F.col("all_size")))
-    by_word = js_distance(shares(F.col("common"), F.col("n_words")), shares(F.col("all_common"), F.col("all_words")))
-    near = (((F.col("size") < min_chars) | (F.col("class_distance") <= max_class_distance))
-            & ((F.col("n_words") < min_words) | (F.col("word_distance") <= max_word_distance)))
-    return (counts.join(reference, "lang", "left")
-            .withColumn("class_distance", by_class).withColumn("word_distance", by_word)
+        F.count("*").alias("lang_docs"), total("classes", len(CLASSES)).alias("lang_classes"), F.sum("size").alias("lang_size"),
+        total("common", common).alias("lang_common"), F.sum("n_words").alias("lang_words")))
+    reference = stored(reference, "quality-references")
+    everywhere = reference.agg(F.sum("lang_docs").alias("all_docs"), total("lang_classes", len(CLASSES)).alias("all_classes"),
+                               F.sum("lang_size").alias("all_size"))
+
+    def others(sums: str, own: str) -> Column:
+        return F.zip_with(sums, own, lambda a, b: a - b)
+
+    def class_distance(which: str) -> Column:
+        return F.when(F.col(f"{which}_docs") > min_others, js_distance(
+            shares(F.col("classes"), F.col("size")), shares(others(f"{which}_classes", "classes"), F.col(f"{which}_size") - F.col("size"))))
+
+    by_word = F.when(F.col("lang_docs") > min_others, js_distance(
+        shares(F.col("common"), F.col("n_words")), shares(others("lang_common", "common"), F.col("lang_words") - F.col("n_words"))))
+    passed = ~F.col("base_failed")
+    near = (((F.col("size") < min_chars) | F.coalesce(F.col("class_distance") <= max_class_distance, F.lit(True)))
+            & ((F.col("n_words") < min_words) | F.coalesce(F.col("word_distance") <= max_word_distance, F.lit(True))))
+    return (counts.join(reference, "lang", "left").join(F.broadcast(everywhere))  # a single row
+            .withColumn("class_distance", F.when(passed, F.coalesce(class_distance("lang"), class_distance("all"))))
+            .withColumn("word_distance", F.when(passed, by_word))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & F.coalesce(near, F.lit(True))).alias("kept"), "class_distance", "word_distance"))
+                    (passed & near).alias("kept"), "class_distance", "word_distance"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

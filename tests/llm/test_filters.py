@@ -1,5 +1,6 @@
 """Filters against plain versions, made-up cases and held-out accuracy."""
 
+import math
 import os
 import random
 import re
@@ -36,12 +37,56 @@ def test_quality_counts(table):
     assert judge_quality(table([])).count() == 0
 
 
+def plain_distance(counts, total, others, others_total):
+    p, q = ([n / max(t, 1) for n in [*c, t - sum(c)]] for c, t in ((counts, total), (others, others_total)))
+    return math.sqrt(sum((a * math.log2(2 * a / (a + b)) if a else 0) + (b * math.log2(2 * b / (a + b)) if b else 0) for a, b in zip(p, q)) / 2)
+
+
+def test_quality_verdicts_against_a_plain_version(table):
+    random.seed(8)
+    # Made up for the test: two languages of few words, a third with one document, and some noise.
+    words = {"aa": "the a of to dog cat sun".split(), "bb": "le la de un chat soleil".split(), "rare": "Q7 Z9 X1".split()}
+    texts = []
+    for i in range(60):
+        lang = "rare" if i == 7 else random.choice(["aa", "bb"])
+        noise = [f"{random.choice('XYZ')}{random.randint(0, 10**6)}" for _ in range(40)]
+        texts.append((i, " ".join(noise if i % 9 == 0 else random.choices(words[lang] + noise[:4], k=random.randint(25, 60))), lang))
+    limits = dict(max_class_distance=0.2, max_word_distance=0.3, min_chars=50, min_words=30, common=3, min_others=5)
+    found = {r.doc_id: r for r in judge_quality(table(texts), **limits).collect()}
+
+    def classes(text):
+        return [sum(c.isupper() for c in text), sum(c.islower() for c in text), sum(c.isdigit() for c in text), text.count(" "), 0]
+
+    def added(rows):
+        return [sum(column) for column in zip(*rows)]
+
+    good = [t for t in texts if not found[t[0]].base_failed]
+    verdicts = set()
+    for i, text, lang in good:
+        same = [t for j, t, k in good if k == lang and j != i]
+        uses = Counter(w for _, t, k in texts if k == lang for w in set(t.lower().split()))
+        listed = sorted(uses, key=lambda w: (-uses[w], w))[:3]
+        enough = len(same) >= 5
+        others = same if enough else [t for j, t, _ in good if j != i]
+        by_class = plain_distance(classes(text), len(text), added(map(classes, others)), sum(map(len, others)))
+        assert found[i].class_distance == pytest.approx(by_class)
+        kept, n = by_class <= 0.2, len(text.split())
+        if enough:
+            counts = [[t.lower().split().count(w) for w in listed] for t in (text, *same)]
+            by_word = plain_distance(counts[0], n, added(counts[1:]), sum(len(t.split()) for t in same))
+            assert found[i].word_distance == pytest.approx(by_word)
+            kept = kept and (n < 30 or by_word <= 0.3)
+        assert found[i].kept == kept
+        verdicts.add((kept, enough))
+    assert verdicts >= {(True, True), (False, True), (False, False)}
+
+
 def test_quality_keeps_good_texts_and_drops_bad_ones(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     judged = judge_quality(documents(spark, folder)).filter("not base_failed").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     kept = {r.quality: r.share for r in judged.groupBy("quality").agg({"kept": "count_if"}).withColumnRenamed("count_if(kept)", "share")
             .join(judged.groupBy("quality").count(), "quality").selectExpr("quality", "share / count as share").collect()}
-    assert kept[1] > 0.99 and kept[0] < 0.5
+    assert kept[1] > 0.99 and kept[0] < 0.3
 
 
 def test_languages_of_held_out_documents(spark, data_root):
