@@ -40,3 +40,8 @@ def joined_last(spark, query, folder) -> bool:
 def test_title_answers_are_not_shuffled(spark, popular):
     assert catalogue.search_by_title(spark, popular).count() == 20 * 8
     assert joined_last(spark, catalogue.search_by_title, popular)
+
+
+def test_author_answers_are_not_shuffled(spark, popular):
+    assert catalogue.search_by_author(spark, popular).count() == 20 * 8
+    assert joined_last(spark, catalogue.search_by_author, popular)
