@@ -45,3 +45,15 @@ def test_title_answers_are_not_shuffled(spark, popular):
 def test_author_answers_are_not_shuffled(spark, popular):
     assert catalogue.search_by_author(spark, popular).count() == 20 * 8
     assert joined_last(spark, catalogue.search_by_author, popular)
+
+
+@pytest.mark.parametrize("most", [answers.MAX_SENT_REQUESTS, 0])
+def test_all_requests_at_once(spark, popular, monkeypatch, most):
+    monkeypatch.setattr(answers, "MAX_SENT_REQUESTS", most)
+    found = {}
+    for r in catalogue.search_requests(spark, popular).collect():
+        found.setdefault((r.kind, r.seq), []).append((r.title, r.isbn))
+    assert len(found) == 60
+    assert all(len(rows) == (1 if kind == "isbn" else 8) for (kind, _), rows in found.items())
+    assert all(rows == sorted(rows) for rows in found.values())
+    assert most == 0 or joined_last(spark, catalogue.search_requests, popular)
