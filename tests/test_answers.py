@@ -57,3 +57,8 @@ def test_all_requests_at_once(spark, popular, monkeypatch, most):
     assert all(len(rows) == (1 if kind == "isbn" else 8) for (kind, _), rows in found.items())
     assert all(rows == sorted(rows) for rows in found.values())
     assert most == 0 or joined_last(spark, catalogue.search_requests, popular)
+
+
+def test_orders_of_popular_months_are_not_shuffled(spark, popular):
+    assert reporting.monthly_shipped_orders(spark, popular).count() == 20 * 5
+    assert joined_last(spark, reporting.monthly_shipped_orders, popular)
