@@ -62,3 +62,11 @@ def test_all_requests_at_once(spark, popular, monkeypatch, most):
 def test_orders_of_popular_months_are_not_shuffled(spark, popular):
     assert reporting.monthly_shipped_orders(spark, popular).count() == 20 * 5
     assert joined_last(spark, reporting.monthly_shipped_orders, popular)
+
+
+def test_histories_of_a_popular_customer_are_not_shuffled(spark, popular):
+    found = {}
+    for r in catalogue.customer_order_history(spark, popular).collect():
+        found.setdefault(r.seq, []).append(r.order_id)
+    assert list(found.values()) == [[f"0000000{i}" for i in range(5)]] * 20
+    assert joined_last(spark, catalogue.customer_order_history, popular)
