@@ -1,134 +1,79 @@
 """Running totals over streamed tables, with the store rule applied on the fly.
 
 The store rule (identical rows count once; a key seen with differing rows is
-absent) needs per-key memory: ``applyInPandasWithState`` keeps, per key, its
-first row and whether a differing row has been seen. Each key emits signed
-deltas: its contribution when first seen, and the reverse when a differing
-row later makes it ambiguous. A ``foreachBatch`` sink folds the deltas into a
-small totals table (one row per book or month) and commits it as a new
-version per micro-batch, so replays are idempotent.
+absent) needs to know what came before. The rows of each micro-batch are
+therefore logged, and only the keys that a micro-batch names are looked up in
+the log: the totals change by what these keys add now, less what they added
+before. Rows and new totals are committed together, once per micro-batch, so a
+replay changes nothing and a stopped stream goes on where it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quire.schema import MONEY_SUM
+from quire.operators.reports import shipped_by_month
+from quire.schema import ALL_TABLES, MONEY_SUM, PRIMARY_KEYS
 from quire.session import new_output_location
 from quire.sources.tables import read_table
 from quire.store import unique_by_key
-from quire.streaming.common import (VersionedTable, read_stream, run_available,
-                                     use_disk_backed_state)
-
-LINE_DELTA_SCHEMA = "isbn string, d_total long, d_valued long, d_lines long"
-LINE_STATE_SCHEMA = "quantity long, quantity_null boolean, ambiguous boolean"
-ORDER_DELTA_SCHEMA = "month string, d_orders long, d_cents long, d_valued long"
-ORDER_STATE_SCHEMA = ("order_date date, shipping_status string, cents long, cents_null boolean, "
-                      "customer_id string, ambiguous boolean")
-
-
-def _distinct_rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    seen = []
-    for row in pdf[cols].itertuples(index=False, name=None):
-        row = tuple(None if pd.isna(v) else v for v in row)
-        if row not in seen:
-            seen.append(row)
-    return seen
-
-
-def _line_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                 ) -> Iterator[pd.DataFrame]:
-    """Per order line key: +contribution when first seen, -contribution when it
-    becomes ambiguous; nothing for repeated identical rows."""
-    rows = _distinct_rows(pd.concat(list(batches)), ["quantity"])
-    isbn = key[1]
-    out = []
-    if state.exists:
-        q, q_null, ambiguous = state.get
-        if not ambiguous and any(r != ((None if q_null else q),) for r in rows):
-            out.append((isbn, -(0 if q_null else q), -(0 if q_null else 1), -1))
-            state.update((q, q_null, True))
-    else:
-        if len(rows) > 1:
-            state.update((0, True, True))
-        else:
-            q = rows[0][0]
-            out.append((isbn, 0 if q is None else int(q), 0 if q is None else 1, 1))
-            state.update((0 if q is None else int(q), q is None, False))
-    yield pd.DataFrame(out, columns=["isbn", "d_total", "d_valued", "d_lines"])
+from quire.streaming.common import BatchLog, read_stream, run_available
 
 
-def _merge(current: DataFrame | None, deltas: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    parts = deltas.groupBy(key).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
-    if current is not None:
-        parts = current.unionByName(parts)
-    return parts.groupBy(key).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+def _added(df: DataFrame, by: str) -> DataFrame:
+    return df.groupBy(by).agg(F.sum("n").alias("n"), F.sum("n_valued").alias("n_valued"),
+                              F.sum("total").cast(MONEY_SUM).alias("total"))
 
 
-def stream_book_sales(spark: SparkSession, folder: str, location: str | None = None
-                      ) -> DataFrame:
-    """Copies ordered per book, kept current while order lines stream in."""
-    location = (location or new_output_location(spark, "stream_book_sales")).rstrip("/")
-    totals = VersionedTable(spark, f"{location}/totals")
-    cols = ["d_total", "d_valued", "d_lines"]
+def _sums(rows: DataFrame, by: str, value: str, sign: int = 1) -> DataFrame:
+    """Rows, rows with a value, and summed values of each ``by``, times ``sign``."""
+    return _added(rows.select(by, F.lit(sign).alias("n"),
+                              F.when(F.col(value).isNull(), 0).otherwise(sign).alias("n_valued"),
+                              (F.coalesce(value, F.lit(0)) * sign).cast(MONEY_SUM).alias("total")), by)
+
+
+def _stream_totals(spark: SparkSession, folder: str, table: str, counted, by: str, value: str,
+                   location: str) -> DataFrame | None:
+    """Totals of ``value`` by ``by`` over ``counted(rows)``, where rows are those of
+    ``table`` under the store rule; None while nothing has arrived."""
+    log, key = BatchLog(spark, f"{location}/totals"), PRIMARY_KEYS[table]
+
+    def totals() -> DataFrame | None:
+        parts = log.committed_parts()
+        return spark.read.parquet(parts[max(parts)]["paths"]["totals"]) if parts else None
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if not totals.committed(batch_id):
-            totals.commit(batch_id, _merge(totals.current(), batch, "isbn", cols))
+        if batch_id in log.committed_parts():
+            return
+        path, current = log.write(batch_id, "rows", batch), totals()
+        rows = spark.read.schema(ALL_TABLES[table]).parquet(path)
+        if current is None:
+            current = _sums(counted(unique_by_key(rows, key)), by, value)
+        else:
+            before = log.read("rows").join(rows.select(*key).distinct(), key, "left_semi")
+            now = unique_by_key(before.unionByName(rows), key)
+            current = _added(current.unionByName(_sums(counted(now), by, value)).unionByName(
+                _sums(counted(unique_by_key(before, key)), by, value, -1)), by)
+        log.commit(batch_id, {"rows": path, "totals": current})
 
-    use_disk_backed_state(spark)
-    lines = read_stream(spark, folder, "order_line")
-    deltas = (lines.groupBy("order_id", "isbn")
-              .applyInPandasWithState(_line_deltas, LINE_DELTA_SCHEMA, LINE_STATE_SCHEMA,
-                                      "append", GroupStateTimeout.NoTimeout))
-    run_available(deltas.writeStream.foreachBatch(sink), f"{location}/_checkpoint")
-    return book_sales_from_totals(spark, folder, totals.current())
+    run_available(read_stream(spark, folder, table).writeStream.foreachBatch(sink),
+                  f"{location}/_checkpoint")
+    current = totals()
+    return None if current is None else current.filter("n > 0").withColumn(
+        "total", F.when(F.col("n_valued") > 0, F.col("total")))
 
 
-def book_sales_from_totals(spark: SparkSession, folder: str, totals: DataFrame | None
-                           ) -> DataFrame:
+def stream_book_sales(spark: SparkSession, folder: str, location: str | None = None
+                      ) -> DataFrame:
+    """Copies ordered per book, kept current while order lines stream in."""
+    location = (location or new_output_location(spark, "stream_book_sales")).rstrip("/")
+    totals = _stream_totals(spark, folder, "order_line", lambda lines: lines, "isbn", "quantity", location)
     books = unique_by_key(read_table(spark, folder, "book"), ["isbn"]).select("isbn", "title")
     if totals is None:
         return books.limit(0).select("title", "isbn", F.lit(None).cast("long").alias("total_ordered"))
-    live = totals.filter(F.col("d_lines") > 0)
-    return (live.join(books, "isbn")
-            .select("title", "isbn", F.when(F.col("d_valued") > 0, F.col("d_total"))
-                    .cast("long").alias("total_ordered")))
-
-
-def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                  ) -> Iterator[pd.DataFrame]:
-    """Per order id: its shipped contribution to a month, retracted if the id
-    turns out to be held by differing rows."""
-    cols = ["order_date", "shipping_status", "cents", "customer_id"]
-    rows = _distinct_rows(pd.concat(list(batches)), cols)
-    out = []
-
-    def contribution(date, status, cents, sign):
-        if status == "Y":
-            month = f"{date.year:04d}-{date.month:02d}"
-            out.append((month, sign, sign * (0 if cents is None else int(cents)),
-                        sign * (0 if cents is None else 1)))
-
-    if state.exists:
-        d, st, c, c_null, cust, ambiguous = state.get
-        stored = (d, st, None if c_null else c, cust)
-        if not ambiguous and any(r != stored for r in rows):
-            contribution(d, st, None if c_null else c, -1)
-            state.update((d, st, c, c_null, cust, True))
-    else:
-        if len(rows) > 1:
-            state.update((None, None, 0, True, None, True))
-        else:
-            d, st, c, cust = rows[0]
-            contribution(d, st, c, 1)
-            state.update((d, st, 0 if c is None else int(c), c is None, cust, False))
-    yield pd.DataFrame(out, columns=["month", "d_orders", "d_cents", "d_valued"])
+    return (totals.join(books, "isbn")
+            .select("title", "isbn", F.col("total").cast("long").alias("total_ordered")))
 
 
 def stream_monthly_shipped_summary(spark: SparkSession, folder: str,
@@ -139,25 +84,7 @@ def stream_monthly_shipped_summary(spark: SparkSession, folder: str,
     include every order dated in it whenever it arrives.
     """
     location = (location or new_output_location(spark, "stream_monthly_shipped_summary")).rstrip("/")
-    report = VersionedTable(spark, f"{location}/report")
-    cols = ["d_orders", "d_cents", "d_valued"]
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if not report.committed(batch_id):
-            report.commit(batch_id, _merge(report.current(), batch, "month", cols))
-
-    use_disk_backed_state(spark)
-    orders = (read_stream(spark, folder, "book_order")
-              .select("order_id", "order_date", "shipping_status",
-                      (F.col("charge") * 100).cast("long").alias("cents"), "customer_id"))
-    deltas = (orders.groupBy("order_id")
-              .applyInPandasWithState(_order_deltas, ORDER_DELTA_SCHEMA, ORDER_STATE_SCHEMA,
-                                      "append", GroupStateTimeout.NoTimeout))
-    run_available(deltas.writeStream.foreachBatch(sink), f"{location}/_checkpoint")
-    current = report.current()
-    if current is None:
+    totals = _stream_totals(spark, folder, "book_order", shipped_by_month, "month", "charge", location)
+    if totals is None:
         return spark.createDataFrame([], "month string, order_count long, total_charge decimal(28,2)")
-    return (current.filter(F.col("d_orders") > 0)
-            .select("month", F.col("d_orders").alias("order_count"),
-                    F.when(F.col("d_valued") > 0, F.col("d_cents").cast(MONEY_SUM) / 100)
-                    .cast(MONEY_SUM).alias("total_charge")))
+    return totals.select("month", F.col("n").alias("order_count"), F.col("total").alias("total_charge"))

@@ -3,10 +3,13 @@ same location (a restart) changes nothing."""
 
 import os
 
+from builders import book, write_folder
 from quire.plans import reporting, updates
+from quire.schema import ALL_TABLES
 from quire.sources.feed import validate_feed_lines
 from quire.sources.tables import read_table
 from quire.streaming import requests, totals
+from quire.streaming.common import BatchLog
 
 
 def _same(a, b):
@@ -36,3 +39,19 @@ def test_stream_requests_equal_batch_jobs(spark, data_root, scratch):
                  updates.alter_orders(spark, folder, as_of))
     assert _same(requests.stream_ship_orders(spark, folder, os.path.join(scratch, "s")),
                  updates.ship_orders(spark, folder))
+
+
+def arrive(spark, folder, table, rows):
+    """Add a file for each row."""
+    for row in rows:
+        (spark.createDataFrame([row], ALL_TABLES[table]).coalesce(1)
+         .write.mode("append").parquet(os.path.join(folder, f"{table}.parquet")))
+
+
+def test_book_sales_take_back_lines_that_turn_out_ambiguous(spark, scratch):
+    folder = write_folder(spark, {"book": [book("a", "A", "1.00", 1), book("b", "B", "1.00", 1)]})
+    arrive(spark, folder, "order_line", [("o1", "a", 2), ("o1", "b", None), ("o2", "a", 3)])
+    assert {r.isbn: r.total_ordered for r in totals.stream_book_sales(spark, folder, scratch).collect()} == {"a": 5, "b": None}
+    arrive(spark, folder, "order_line", [("o1", "a", 2), ("o2", "a", 4), ("o1", "b", 1), ("o3", "b", 7)])
+    assert {r.isbn: r.total_ordered for r in totals.stream_book_sales(spark, folder, scratch).collect()} == {"a": 2, "b": 7}
+    assert len(BatchLog(spark, f"{scratch}/totals").committed_parts()) <= 3  # small files come together
