@@ -2,8 +2,9 @@
 same location (a restart) changes nothing."""
 
 import os
+from decimal import Decimal
 
-from builders import book, write_folder
+from builders import book, order, write_folder
 from quire.plans import reporting, updates
 from quire.schema import ALL_TABLES
 from quire.sources.feed import validate_feed_lines
@@ -55,3 +56,15 @@ def test_book_sales_take_back_lines_that_turn_out_ambiguous(spark, scratch):
     arrive(spark, folder, "order_line", [("o1", "a", 2), ("o2", "a", 4), ("o1", "b", 1), ("o3", "b", 7)])
     assert {r.isbn: r.total_ordered for r in totals.stream_book_sales(spark, folder, scratch).collect()} == {"a": 2, "b": 7}
     assert len(BatchLog(spark, f"{scratch}/totals").committed_parts()) <= 3  # small files come together
+
+
+def test_monthly_summary_takes_back_orders_that_turn_out_ambiguous(spark, scratch):
+    folder = write_folder(spark, {})
+    arrive(spark, folder, "book_order", [order("o1", "2024-05-01", "Y", "1.50", "c"), order("o2", "2024-05-02", "Y", None, "c"),
+                                         order("o3", "2024-06-01", "N", "9.00", "c")])
+    found = totals.stream_monthly_shipped_summary(spark, folder, scratch).collect()
+    assert [tuple(r) for r in found] == [("2024-05", 2, Decimal("1.50"))]
+    arrive(spark, folder, "book_order", [order("o1", "2024-05-01", "N", "1.50", "c"), order("o4", "2024-04-01", "Y", "2.00", "c")])
+    found = totals.stream_monthly_shipped_summary(spark, folder, scratch).collect()
+    assert {tuple(r) for r in found} == {("2024-05", 1, None), ("2024-04", 1, Decimal("2.00"))}
+    assert len(BatchLog(spark, f"{scratch}/totals").committed_parts()) <= 3
