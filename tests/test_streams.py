@@ -68,3 +68,17 @@ def test_monthly_summary_takes_back_orders_that_turn_out_ambiguous(spark, scratc
     found = totals.stream_monthly_shipped_summary(spark, folder, scratch).collect()
     assert {tuple(r) for r in found} == {("2024-05", 1, None), ("2024-04", 1, Decimal("2.00"))}
     assert len(BatchLog(spark, f"{scratch}/totals").committed_parts()) <= 3
+
+
+def test_feed_lines_that_arrive_again_are_written_once(spark, scratch):
+    folder = write_folder(spark, {})
+    lines = [(0, "book.txt", n, "1-0000-0000-1|Title|1.00|2" if n % 2 else "no book") for n in range(1, 5)]
+    arrive(spark, folder, "feed_line", lines[:3])
+    assert requests.stream_feed_validation(spark, folder, scratch).count() == 3
+    arrive(spark, folder, "feed_line", lines[2:])
+    found = requests.stream_feed_validation(spark, folder, scratch).collect()
+    assert sorted((r.line_no, r.valid, r.reason) for r in found) == [
+        (1, True, None), (2, False, "field_count"), (3, True, None), (4, False, "field_count")]
+    log = BatchLog(spark, f"{scratch}/tables")
+    assert log.read("valid").count() == log.read("quarantine").count() == 2
+    assert len(log.committed_parts()) <= 3
