@@ -29,7 +29,9 @@ RANK, MORE = 192, 32
 #: Words that are added up once for passages of all lengths.
 BLOCK = 8
 #: Terms whose sums travel together.
-TERMS_TOGETHER = 1024
+TERMS_TOGETHER = 256
+#: Up to so many terms, a task counts which of them stand together (4 bytes a pair).
+MAX_PAIRED_TERMS = 6_000
 #: Words whose vectors are in memory at once.
 WORDS_TOGETHER = 1024
 
@@ -68,8 +70,13 @@ def half_passage(length: int) -> int:
     return half
 
 
-def inverse_frequencies(docs: DataFrame, terms: dict[str, int]) -> tuple[np.ndarray, int]:
-    """Inverse document frequency of each term (one or more, so every word counts), and the number of documents."""
+def inverse_frequencies(seen: np.ndarray) -> np.ndarray:
+    """Inverse document frequency of each term (one or more, so every word counts), from ``document_counts``."""
+    return np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
+
+
+def document_counts(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
+    """In how many documents each term is; last, the number of documents."""
     def count(batches):
         seen, rows = Counter(), 0
         for batch in slices(batches):
@@ -82,7 +89,7 @@ def inverse_frequencies(docs: DataFrame, terms: dict[str, int]) -> tuple[np.ndar
     seen = np.zeros(len(terms) + 1)
     for term, n in in_python(docs.select("text"), count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
         seen[term] = n
-    return np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1, int(seen[-1])
+    return seen
 
 
 def numbered(texts: list[str], terms: dict[str, int]) -> list[np.ndarray]:
@@ -99,7 +106,7 @@ def halves(texts: list[np.ndarray], half: int, n_terms: int) -> tuple[np.ndarray
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     first = np.concatenate([[0], np.cumsum(-(-lengths // half))])
     place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    term = np.concatenate(texts)
+    term = np.concatenate([np.zeros(0, np.int32), *texts])
     part = np.repeat(first[:-1], lengths) + place // half
     return first, term[term < n_terms], part[term < n_terms]
 
@@ -113,62 +120,86 @@ def row_sums(rows: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
     return sums
 
 
-def summed(docs: DataFrame, terms: dict[str, int], half: int, matrix_of, width: int) -> np.ndarray:
-    """Sum over all texts of ``matrix_of(first, term, part)``; blocks of its rows are added up by Spark."""
+def added(docs: DataFrame, total_of, width: int) -> np.ndarray:
+    """Sum of the matrices that ``total_of(batches)`` makes of the texts; Spark adds up blocks of their rows."""
     def parts(batches):
-        total = None
-        for batch in slices(batches):
-            texts = [t for t in numbered(batch.column(0).to_pylist(), terms) if len(t)]
-            if texts:
-                matrix = matrix_of(*halves(texts, half, len(terms)))
-                total = matrix if total is None else total + matrix
+        total = total_of(slices(batches))
         if total is not None:
-            blocks = range(0, len(total), TERMS_TOGETHER)
-            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array([total[b:b + TERMS_TOGETHER].tobytes() for b in blocks])],
-                                             ["block", "sums"])
+            for b in range(0, len(total), TERMS_TOGETHER):
+                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int64()), pa.array([total[b:b + TERMS_TOGETHER].tobytes()]),
+                                                  pa.array([total.dtype.str])], ["block", "sums", "kind"])
 
     def add(batches):
         found: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found[block] = found.get(block, 0) + np.frombuffer(sums)
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array([x.tobytes() for x in found.values()])],
-                                             ["block", "sums"])
+            for block, sums, kind in zip(*(column.to_pylist() for column in batch.columns)):
+                found[block] = found.get(block, 0) + np.frombuffer(sums, kind).astype(np.float64)
+        for block, sums in found.items():
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([sums.astype(np.float32).tobytes()])], ["block", "sums"])
 
-    schema = "block long, sums binary"
-    rows = in_python(in_python(docs.select("text"), parts, schema).repartition("block"), add, schema).collect()
-    return np.concatenate([np.frombuffer(r.sums).reshape(-1, width) for r in sorted(rows)]) if rows else np.zeros((0, width))
+    sums = in_python(docs.select("text"), parts, "block long, sums binary, kind string").repartition("block")
+    rows = sorted(in_python(sums, add, "block long, sums binary").collect())
+    return np.concatenate([np.frombuffer(r.sums, np.float32).reshape(-1, width) for r in rows]) if rows else np.zeros((0, width), np.float32)
 
 
-def latent_space(docs: DataFrame, terms: dict[str, int], idf: np.ndarray, half: int, seed: int = 0) -> np.ndarray:
-    """The latent coordinates of each term: the main right singular vectors of the passages of ``docs``.
+def terms_together(docs: DataFrame, terms: dict[str, int], half: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each two terms share a half passage, and in how many documents each term is; last, the number of documents."""
+    n = len(terms)
 
-    They are divided by the singular values, so that what all texts of a
-    language share counts no more than what few texts say. Randomised decomposition: passages are multiplied with random vectors and
-    back, which finds the directions that matter; a second pass weighs these.
-    The driver holds two matrices of terms by dimensions.
-    """
-    width = min(len(terms), RANK + MORE)
-    weight = idf[:, None]
+    def count(batches):
+        total = np.zeros((n + 1, n + 1), np.int32)
+        pairs = total.reshape(-1)
+        for batch in batches:
+            texts = numbered(batch.column(0).to_pylist(), terms)
+            for text in texts:
+                total[n, np.unique(text[text < n])] += 1
+            total[n, n] += len(texts)
+            _, term, part = halves(texts, half, n)
+            term = term.astype(np.int64)
+            total[:n, n] += np.bincount(term, minlength=n)
+            for ahead in range(1, min(half, len(term))):
+                same = part[ahead:] == part[:len(part) - ahead]
+                one, other = term[:len(term) - ahead][same], term[ahead:][same]
+                np.add.at(pairs, np.minimum(one, other) * (n + 1) + np.maximum(one, other), 1)
+        return total
+
+    total = added(docs, count, n + 1)
+    if not len(total):
+        return np.zeros((n, n), np.float32), np.zeros(n + 1)
+    pairs = total[:n, :n]
+    return pairs + pairs.T + np.diag(total[:n, n]), total[n].astype(np.float64)
+
+
+def through_passages(docs: DataFrame, terms: dict[str, int], half: int, vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` of the terms, summed for each half passage, and these sums summed for each term."""
+    def there_and_back(batches):
+        total = np.zeros(vectors.shape)
+        for batch in batches:
+            first, term, part = halves(numbered(batch.column(0).to_pylist(), terms), half, len(terms))
+            order = np.argsort(term, kind="stable")
+            total += row_sums(row_sums(vectors[term], part, first[-1])[part[order]], term[order], len(terms))
+        return total
 
-    def there_and_back(first, term, part):
-        start = np.random.default_rng(seed).standard_normal((len(idf), width)) * weight
-        order = np.argsort(term, kind="stable")
-        images = row_sums(start[term], part, first[-1])
-        return row_sums(images[part[order]], term[order], len(idf)) * weight
+    found = added(docs, there_and_back, vectors.shape[1])
+    return found if len(found) else np.zeros(vectors.shape)
 
-    sample = summed(docs, terms, half, there_and_back, width)
-    if not len(sample):
-        return np.eye(len(terms), width)
-    basis, _ = np.linalg.qr(sample)
 
-    def spread(first, term, part):
-        images = row_sums((basis * weight)[term], part, first[-1])
-        return images.T @ images
+def latent_space(idf: np.ndarray, through, seed: int = 0) -> np.ndarray:
+    """The latent coordinates of each term: the main right singular vectors of the passages of all texts.
 
-    squares, directions = np.linalg.eigh(summed(docs, terms, half, spread, basis.shape[1]))
-    kept = [k for k in range(len(squares))[::-1][:RANK] if squares[k] > 1e-9 * squares[-1]]
+    They are divided by the singular values, so that what all texts of a
+    language share counts no more than what few texts say. Randomised
+    decomposition: ``through`` multiplies the passages with random vectors and
+    back, which finds the directions that matter; a second pass weighs these.
+    """
+    weight = idf[:, None]
+    start = np.random.default_rng(seed).standard_normal((len(idf), min(len(idf), RANK + MORE)))
+    sample = through(start * weight) * weight
+    if not sample.any():
+        return np.eye(*start.shape)
+    basis, _ = np.linalg.qr(sample.astype(np.float64))
+    squares, directions = np.linalg.eigh((basis * weight).T @ through(basis * weight))
+    kept = [k for k in range(len(squares))[::-1][:RANK] if squares[k] > 1e-6 * squares[-1]]
     return basis @ directions[:, kept] / np.sqrt(squares[kept])
 
 
@@ -241,7 +272,7 @@ def best_stretch(item: Item, text: list[int], min_common: float, min_answer: flo
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_common: float = 0.7, min_answer: float = 0.6,
-                 min_cosine: float = 0.35, fit_documents: int = 4_000) -> DataFrame:
+                 min_cosine: float = 0.35) -> DataFrame:
     """``doc_id, item_id, start_word, common`` for each benchmark item in a document.
 
     ``common`` is the share of the item's words that a stretch half as long
@@ -250,8 +281,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_common: float = 0.7,
     and ``min_answer`` of the answer's words if the benchmark has an ``answer``.
     Only passages with a cosine of ``min_cosine`` or more are looked at.
 
-    Word frequencies are counted over all documents. The latent space is fitted
-    to about ``fit_documents`` of them, those whose texts have the least hashes.
+    Word frequencies and the latent space are those of all documents.
 
     Null and empty texts hold nothing, and items without words are nowhere.
     Rows with the same id and text give one result. Other columns are ignored.
@@ -262,13 +292,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_common: float = 0.7,
     if not items:
         return docs.sparkSession.createDataFrame([], schema)
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter("text is not null")
-    idf, n_docs = inverse_frequencies(docs, terms)
     by_length: dict[int, list[Item]] = {}
     for item in items:
         by_length.setdefault(half_passage(len(item.words)), []).append(item)
     usual = sorted(half_passage(len(item.words)) for item in items)[len(items) // 2]
-    least = -2 ** 63 + int(min(1, fit_documents / max(n_docs, 1)) * (2 ** 64 - 1))
-    space = latent_space(docs.filter(F.xxhash64("text") <= least), terms, idf, usual)
+    if len(terms) <= MAX_PAIRED_TERMS:
+        pairs, seen = terms_together(docs, terms, usual)
+        idf = inverse_frequencies(seen)
+        space = latent_space(idf, lambda vectors: pairs @ vectors.astype(np.float32))
+    else:
+        idf = inverse_frequencies(document_counts(docs, terms))
+        space = latent_space(idf, lambda vectors: through_passages(docs, terms, usual, vectors))
     weights = (space * idf[:, None]).astype(np.float32)
     id_type = pa.array([i for item in items for i in item.ids]).type
 

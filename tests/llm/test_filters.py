@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quire.llm.common import documents
-from quire.llm.decontamination import common_words, contaminated
+from quire.llm.decontamination import common_words, contaminated, document_counts, terms_together, through_passages
 from quire.llm.language_id import identify_languages
 from quire.llm.quality_rules import judge_quality
 from quire.llm.url_templates import judge_urls
@@ -199,6 +200,16 @@ def test_short_items_in_ordinary_language(spark, table):
         assert [(r.doc_id, r.item_id) for r in contaminated(table(rows), benchmark).collect()] == [(9000, 0)]
 
 
+def test_latent_space_is_fitted_to_all_documents(spark, table):
+    """Counting pairs of terms gives what going through every passage gives."""
+    random.seed(11)
+    terms = {f"term{i}": i for i in range(50)}
+    docs = table([(i, " ".join(random.choices([*terms, "other"], k=random.randint(0, 90)))) for i in range(5000)])
+    pairs, seen = terms_together(docs, terms, 8)
+    assert seen.tolist() == document_counts(docs, terms).tolist() and seen[-1] == 5000
+    assert np.allclose(pairs, through_passages(docs, terms, 8, np.eye(50)))
+
+
 def test_only_given_answers_are_needed(spark, table):
     random.seed(10)
     words = [f"term{i}" for i in range(3000)]
