@@ -28,12 +28,14 @@ WORD = re.compile(r"\w+")
 RANK, MORE = 192, 32
 #: Words that are added up once for passages of all lengths.
 BLOCK = 8
-#: Terms whose sums travel together.
-TERMS_TOGETHER = 256
-#: Up to so many terms, a task counts which of them stand together (4 bytes a pair).
+#: Numbers of a sum that travel together.
+NUMBERS_TOGETHER = 1 << 17
+#: Up to so many terms, a task counts which of them stand together (4 bytes for each two).
 MAX_PAIRED_TERMS = 6_000
-#: Words whose vectors are in memory at once.
-WORDS_TOGETHER = 1024
+#: Passages whose words are looked up at once.
+PASSAGES_TOGETHER = 256
+#: Blocks or passages whose vectors are in memory at once.
+VECTORS_TOGETHER = 1024
 
 
 def words_of(text: str) -> list[str]:
@@ -120,14 +122,13 @@ def row_sums(rows: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
     return sums
 
 
-def added(docs: DataFrame, total_of, width: int) -> np.ndarray:
-    """Sum of the matrices that ``total_of(batches)`` makes of the texts; Spark adds up blocks of their rows."""
+def added(docs: DataFrame, total_of) -> np.ndarray:
+    """Sum of the arrays that ``total_of(batches)`` makes of the texts, as one row; Spark adds up blocks of it."""
     def parts(batches):
-        total = total_of(slices(batches))
-        if total is not None:
-            for b in range(0, len(total), TERMS_TOGETHER):
-                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int64()), pa.array([total[b:b + TERMS_TOGETHER].tobytes()]),
-                                                  pa.array([total.dtype.str])], ["block", "sums", "kind"])
+        total = total_of(slices(batches)).reshape(-1)
+        for b in range(0, len(total), NUMBERS_TOGETHER):
+            yield pa.RecordBatch.from_arrays([pa.array([b], pa.int64()), pa.array([total[b:b + NUMBERS_TOGETHER].tobytes()]),
+                                              pa.array([total.dtype.str])], ["block", "sums", "kind"])
 
     def add(batches):
         found: dict[int, np.ndarray] = {}
@@ -139,35 +140,41 @@ def added(docs: DataFrame, total_of, width: int) -> np.ndarray:
 
     sums = in_python(docs.select("text"), parts, "block long, sums binary, kind string").repartition("block")
     rows = sorted(in_python(sums, add, "block long, sums binary").collect())
-    return np.concatenate([np.frombuffer(r.sums, np.float32).reshape(-1, width) for r in rows]) if rows else np.zeros((0, width), np.float32)
+    return np.concatenate([np.zeros(0, np.float32), *(np.frombuffer(r.sums, np.float32) for r in rows)])
 
 
 def terms_together(docs: DataFrame, terms: dict[str, int], half: int) -> tuple[np.ndarray, np.ndarray]:
     """How often each two terms share a half passage, and in how many documents each term is; last, the number of documents."""
     n = len(terms)
+    # Where the pairs of each term with those before it, and itself, begin; last, their number.
+    row = np.arange(n + 1) * np.arange(1, n + 2) // 2
 
     def count(batches):
-        total = np.zeros((n + 1, n + 1), np.int32)
-        pairs = total.reshape(-1)
+        total = np.zeros(row[n] + 2 * n + 1, np.int32)
+        pairs, words, seen = np.split(total, [row[n], row[n] + n])
+        # Of the same type as the counts, without which numpy adds one by one.
+        once = np.int32(1)
         for batch in batches:
             texts = numbered(batch.column(0).to_pylist(), terms)
             for text in texts:
-                total[n, np.unique(text[text < n])] += 1
-            total[n, n] += len(texts)
+                seen[np.unique(text[text < n])] += 1
+            seen[n] += len(texts)
             _, term, part = halves(texts, half, n)
-            term = term.astype(np.int64)
-            total[:n, n] += np.bincount(term, minlength=n)
+            order = np.lexsort((term, part))
+            term, part = term[order], part[order]
+            words += np.bincount(term, minlength=n)
             for ahead in range(1, min(half, len(term))):
-                same = part[ahead:] == part[:len(part) - ahead]
-                one, other = term[:len(term) - ahead][same], term[ahead:][same]
-                np.add.at(pairs, np.minimum(one, other) * (n + 1) + np.maximum(one, other), 1)
+                same = np.flatnonzero(part[ahead:] == part[:-ahead])
+                np.add.at(pairs, row[term[same + ahead]] + term[same], once)
         return total
 
-    total = added(docs, count, n + 1)
+    total = added(docs, count)
+    pairs = np.zeros((n, n), np.float32)
     if not len(total):
-        return np.zeros((n, n), np.float32), np.zeros(n + 1)
-    pairs = total[:n, :n]
-    return pairs + pairs.T + np.diag(total[:n, n]), total[n].astype(np.float64)
+        return pairs, np.zeros(n + 1)
+    for k in range(n):
+        pairs[k, :k + 1] = total[row[k]:row[k + 1]]
+    return pairs + pairs.T + np.diag(total[row[n]:row[n] + n]), total[row[n] + n:].astype(np.float64)
 
 
 def through_passages(docs: DataFrame, terms: dict[str, int], half: int, vectors: np.ndarray) -> np.ndarray:
@@ -180,8 +187,8 @@ def through_passages(docs: DataFrame, terms: dict[str, int], half: int, vectors:
             total += row_sums(row_sums(vectors[term], part, first[-1])[part[order]], term[order], len(terms))
         return total
 
-    found = added(docs, there_and_back, vectors.shape[1])
-    return found if len(found) else np.zeros(vectors.shape)
+    found = added(docs, there_and_back)
+    return found.reshape(vectors.shape) if len(found) else np.zeros(vectors.shape)
 
 
 def latent_space(idf: np.ndarray, through, seed: int = 0) -> np.ndarray:
@@ -210,34 +217,68 @@ class Passages:
         self.first, term, block = halves(texts, BLOCK, len(weights))
         #: Sums of all words before each block.
         self.before = np.zeros((int(self.first[-1]) + 1, weights.shape[1]))
-        ends = np.searchsorted(block, np.arange(len(self.before)))
-        carried, running = np.zeros(weights.shape[1]), np.zeros((WORDS_TOGETHER + 1, weights.shape[1]), np.float32)
-        for low in range(0, len(term), WORDS_TOGETHER):
-            words = term[low:low + WORDS_TOGETHER]
-            np.cumsum(weights[words], axis=0, out=running[1:len(words) + 1])
-            a, b = np.searchsorted(ends, (low, low + len(words)), "right")
-            self.before[a:b] = carried + running[ends[a:b] - low]
-            carried = carried + running[len(words)]
+        size = np.bincount(block, minlength=len(self.before) - 1)
+        begin = np.cumsum(size) - size
+        # Blocks with many words come first, so that those with a next word stand together.
+        order = np.argsort(-size, kind="stable")
+        order = order[:np.count_nonzero(size)]
+        for low in range(0, len(order), VECTORS_TOGETHER):
+            blocks = order[low:low + VECTORS_TOGETHER]
+            sums = weights[term[begin[blocks]]]
+            for k in range(1, size[blocks[0]]):
+                more = np.count_nonzero(size[blocks] > k)
+                sums[:more] += weights[term[begin[blocks[:more]] + k]]
+            self.before[blocks + 1] = sums
+        np.cumsum(self.before, axis=0, out=self.before)
 
     def near(self, half: int, targets: np.ndarray, min_cosine: float):
-        """``text, start, target`` of each passage that points where a target does."""
+        """``text, start, target`` of the passages that point where a target does, as arrays."""
         step = half // BLOCK
         counts = -(-np.diff(self.first) // step)
         text = np.repeat(np.arange(len(counts)), counts)
         number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
         start = self.first[text] + number * step
-        for low in range(0, len(text), WORDS_TOGETHER):
-            rows = slice(low, low + WORDS_TOGETHER)
+        for low in range(0, len(text), VECTORS_TOGETHER):
+            rows = slice(low, low + VECTORS_TOGETHER)
             vectors = self.before[np.minimum(start[rows] + 2 * step, self.first[text[rows] + 1])] - self.before[start[rows]]
-            least = min_cosine * np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            for passage, target in np.argwhere(vectors @ targets >= least).tolist():
-                yield int(text[low + passage]), int(number[low + passage]) * half, target
+            vectors = vectors.astype(np.float32)
+            least = min_cosine * np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-9)
+            passage, target = np.divmod(np.flatnonzero(vectors @ targets >= least[:, None]), targets.shape[1])
+            yield text[low + passage], number[low + passage] * half, target
+
+
+class ItemWords:
+    """The words of some items, to tell at once which of many passages have enough of them."""
+
+    def __init__(self, items: list[Item], n_terms: int, min_common: float):
+        self.n_terms = n_terms
+        self.words = np.full((len(items), max(len(item.words) for item in items)), n_terms)
+        for row, item in zip(self.words, items):
+            row[:len(item.words)] = item.words
+        self.enough = np.array([least_common(item, min_common) for item in items])
+
+    def held(self, passages: list[np.ndarray], items: np.ndarray) -> np.ndarray:
+        """Whether each passage has enough words of the item beside it, in any order."""
+        found = np.zeros(len(items), bool)
+        for low in range(0, len(items), PASSAGES_TOGETHER):
+            some, asked = passages[low:low + PASSAGES_TOGETHER], items[low:low + PASSAGES_TOGETHER]
+            present = np.zeros((len(some), self.n_terms + 1), bool)
+            present[np.repeat(np.arange(len(some)), list(map(len, some))), np.concatenate(some)] = True
+            present[:, self.n_terms] = False
+            common = present[np.arange(len(some))[:, None], self.words[asked]].sum(1)
+            found[low:low + PASSAGES_TOGETHER] = common >= self.enough[asked]
+        return found
 
 
 def directions_of(items: list[Item], weights: np.ndarray) -> np.ndarray:
     """Latent vectors of length one, a column for each item."""
     vectors = np.array([weights[item.words].sum(0, dtype=np.float64) for item in items])
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).T
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).T.astype(np.float32)
+
+
+def least_common(item: Item, min_common: float) -> int:
+    """How many words of the item a passage needs."""
+    return math.ceil(min_common * len(item.words) - 1e-9)
 
 
 def common_words(a: list, b: list) -> int:
@@ -258,9 +299,8 @@ def best_stretch(item: Item, text: list[int], min_common: float, min_answer: flo
 
     Stretches start every eighth of the item's length.
     """
-    size, enough = len(item.words), math.ceil(min_common * len(item.words) - 1e-9)
-    present = set(text)
-    if sum(word in present for word in item.words) < enough or common_words(item.words, text) < enough:
+    size, enough = len(item.words), least_common(item, min_common)
+    if common_words(item.words, text) < enough:
         return 0.0
     best, span = 0, -(-3 * size // 2)
     for start in range(0, max(1, len(text) - size // 2), max(1, size // 8)):
@@ -307,18 +347,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_common: float = 0.7,
     id_type = pa.array([i for item in items for i in item.ids]).type
 
     def search(batches):
-        targets = {half: directions_of(group, weights) for half, group in by_length.items()}
+        targets = {half: (directions_of(group, weights), ItemWords(group, len(terms), min_common)) for half, group in by_length.items()}
         for batch in slices(batches):
             texts, rows = numbered(batch.column(1).to_pylist(), terms), []
             passages = Passages(texts, weights)
             for half, group in by_length.items():
                 best: dict = {}
-                for n, start, found in passages.near(half, targets[half], min_cosine):
-                    item = group[found]
-                    share = best_stretch(item, texts[n][start:start + 2 * half].tolist(), min_common, min_answer)
-                    if share:
-                        key = n, id(item)
-                        best[key] = max(best.get(key, (0, 0, [])), (share, -start, item.ids), key=lambda x: x[:2])
+                directions, words = targets[half]
+                for places in passages.near(half, directions, min_cosine):
+                    near = [texts[n][start:start + 2 * half] for n, start in zip(*(x.tolist() for x in places[:2]))]
+                    for k in np.flatnonzero(words.held(near, places[2])).tolist():
+                        n, start, found = (int(x[k]) for x in places)
+                        item = group[found]
+                        share = best_stretch(item, near[k].tolist(), min_common, min_answer)
+                        if share:
+                            key = n, id(item)
+                            best[key] = max(best.get(key, (0, 0, [])), (share, -start, item.ids), key=lambda x: x[:2])
                 rows += [(n, i, -start, share) for (n, _), (share, start, ids) in best.items() for i in ids]
             if rows:
                 n, ids, starts, shares = zip(*rows)

@@ -4,11 +4,14 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from quire.llm import decontamination
 from quire.llm.common import documents
 from quire.llm.decontamination import common_words, contaminated, document_counts, terms_together, through_passages
 from quire.llm.language_id import identify_languages
@@ -210,6 +213,26 @@ def test_latent_space_is_fitted_to_all_documents(spark, table):
     assert np.allclose(pairs, through_passages(docs, terms, 8, np.eye(50)))
 
 
+def test_pairs_of_terms_are_counted_once_in_memory(table, monkeypatch):
+    """The counts of two terms in both orders are the same, so a task holds one of them."""
+    terms = {f"term{i}": i for i in range(3000)}
+    batch = pa.RecordBatch.from_pydict({"text": ["term1 term2 term1 other", "term2999 term0"]})
+    peaks = []
+
+    def added(docs, total_of, *_):
+        tracemalloc.start()
+        total = total_of(iter([batch]))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return total
+
+    monkeypatch.setattr(decontamination, "added", added)
+    pairs, seen = terms_together(table([]), terms, 8)
+    assert peaks[0] < 5 * len(terms) ** 2 / 2
+    assert pairs[1, 1] == 4 and pairs[1, 2] == pairs[2, 1] == 2 and pairs[0, 2999] == 1 and pairs.sum() == 13
+    assert seen[[0, 1, 2, 3, 3000]].tolist() == [1, 1, 1, 0, 2]
+
+
 def test_only_given_answers_are_needed(spark, table):
     random.seed(10)
     words = [f"term{i}" for i in range(3000)]
