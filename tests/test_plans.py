@@ -30,6 +30,13 @@ def test_plan_has_no_cartesian_product_or_row_udf(spark, data_root, query):
     assert "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize("query", [updates.admit_cart_lines, updates.placed_order_headers,
+                                   updates.placed_order_lines], ids=lambda q: q.__name__)
+def test_carts_are_matched_with_the_store_once(spark, data_root, query):
+    """What the steps of placing orders share is stored, not worked out again by each."""
+    assert "customer_account" not in _plan(query(spark, os.path.join(data_root, "sf0.001")))
+
+
 def test_flagship_scans_only_needed_columns(spark, data_root):
     df = reporting.top_books_with_ties(spark, os.path.join(data_root, "sf0.001"), 15)
     plan = _plan(df)
