@@ -36,6 +36,16 @@ def line_digests(docs: DataFrame, min_words: int) -> DataFrame:
                      f"doc_id {kind}, copy long, start long, end long, digest binary")
 
 
+def without_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, n_removed, removed``: texts without their ``removed`` spans (``start, end``, sorted and apart)."""
+    # What stays lies between the end of a removed span and the start of the next.
+    spans, size = F.col("removed"), F.length("text")
+    gaps = F.zip_with(F.concat(F.array(F.lit(0).cast("long")), spans["end"]), F.concat(spans["start"], F.array(size.cast("long"))),
+                      lambda a, b: F.substring(F.col("text"), (a + 1).cast("int"), (b - a).cast("int")))
+    return docs.select("doc_id", F.when(spans.isNull(), F.col("text")).otherwise(F.array_join(gaps, "")).alias("text"),
+                       F.coalesce(F.size(spans), F.lit(0)).alias("n_removed"), "removed")
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """Keep the first occurrence of every line over all documents.
 
@@ -55,14 +65,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     removed = (lines.join(first, "digest").filter(~here.eqNullSafe(F.col("first")))
                .groupBy(F.col("doc_id").alias("id"), F.col("copy").alias("of"))
                .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")))
-
-    # What stays lies between the end of a removed line and the start of the next.
-    spans, size = F.col("removed"), F.length("text")
-    gaps = F.zip_with(F.concat(F.array(F.lit(0).cast("long")), spans["end"]), F.concat(spans["start"], F.array(size.cast("long"))),
-                      lambda a, b: F.substring(F.col("text"), (a + 1).cast("int"), (b - a).cast("int")))
-    return (docs.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of")), "left")
-            .select("doc_id", F.when(spans.isNull(), F.col("text")).otherwise(F.array_join(gaps, "")).alias("text"),
-                    F.coalesce(F.size(spans), F.lit(0)).alias("n_removed"), "removed"))
+    return without_spans(docs.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of")), "left"))
 
 
 def lines_once(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,11 +34,15 @@ CROWD = 50_000
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of a text: hash and place of each gram, and the first and last
     string of ``length`` bytes that it is the anchor of."""
-    count = len(text) - length + 1
+    return anchors_among(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), length)
+
+
+def anchors_among(gram: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``anchors`` of a sequence of unsigned numbers, such as bytes or hashes of words."""
+    count = len(gram) - length + 1
     if count < 1:
         return (np.array([], np.uint64), *(np.array([], np.int64),) * 3)
-    # Hashes of 2, 4, 8 and then 16 bytes, each from the one before.
-    gram = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
+    # Hashes of 2, 4, 8 and then 16 numbers, each from the one before.
     for size in (1, 2, 4, 8):
         gram = gram[:-size] * np.uint64(pow(int(ROOT), size, 1 << 64)) + gram[size:]
     gram = (gram ^ gram >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)

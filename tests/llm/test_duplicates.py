@@ -9,6 +9,7 @@ import xxhash
 
 from quire.llm.components import connected_components
 from quire.llm.line_dedup import remove_repeated_lines
+from quire.llm.passages import remove_repeated_passages
 from quire.llm.repeats import remove_repeats
 from quire.llm.simhash import near_duplicates
 
@@ -116,3 +117,45 @@ def test_lines_once(table):
 def test_short_lines_and_lines_without_spaces_go_once(table):
     rows = [(1, "Menu\n\n这是一个没有空格的很长的段落\nfirst"), (2, "menu\n\n这是一个没有空格的很长的段落\nsecond")]
     assert sorted((r.doc_id, r.text) for r in remove_repeated_lines(table(rows)).collect()) == [(1, rows[0][1]), (2, "\nsecond")]
+
+
+def plain_passages(rows, length):
+    """What is left of each text, with single spaces, and the number of passages removed."""
+    seen, found = {}, []
+    for i, text in rows:
+        words = text.split()
+        runs = [tuple(w.lower() for w in words[k:k + length]) for k in range(len(words) - length + 1)]
+        gone = [False] * len(words)
+        for k, run in enumerate(runs):
+            if seen.setdefault(run, i) != i:
+                gone[k:k + length] = [True] * length
+        found.append((i, " ".join(w for w, g in zip(words, gone) if not g), sum(b > a for a, b in zip([False, *gone], gone))))
+    return found
+
+
+def test_passages_are_found_inside_and_across_lines(table):
+    random.seed(5)
+    words = [f"Word{i}" for i in range(400)]
+    pool = [random.choices(words, k=random.randint(30, 90)) for _ in range(8)]
+    rows = []
+    for i in range(120):
+        parts = [random.choice(pool)[random.randint(0, 20):] if random.random() < 0.4 else random.choices(words, k=random.randint(0, 60))
+                 for _ in range(random.randint(0, 6))]
+        text = "".join(w + random.choice([" ", " ", "  ", "\n"]) for part in parts for w in part)
+        rows.append((i, text.upper() if i % 7 == 0 else text))
+    rows += [(200, rows[9][1]), (201, rows[9][1]), (202, " ".join(pool[0] * 3)), (203, "new " + " ".join(pool[0] * 2) + " end")]
+    found = [(r.doc_id, " ".join(r.text.split()), r.n_removed) for r in remove_repeated_passages(table(rows)).collect()]
+    assert sum(n > 0 for _, _, n in found) > 20
+    assert sorted(found) == plain_passages(rows, 50)
+
+
+def test_only_long_passages_of_other_documents_go(table):
+    passage, chinese = " ".join(f"w{i}" for i in range(55)), "".join(map(chr, range(0x4e00, 0x4e00 + 60)))
+    rows = [(None, "null id " + passage), (1, f"A common line\nbefore {passage} after"), (1, f"A common line\nbefore {passage} after"), (2, None),
+            (3, ""), (4, "A common line\n" + " ".join(passage.split()[:49])), (5, chinese), (6, "前" + chinese + "后"), (7, chinese),
+            (8, "x " + " ".join(f"v{i}" for i in range(50)) * 2), (9, "short copy"), (10, "short copy")]
+    found = remove_repeated_passages(table(rows)).collect()
+    left = {1: "A common line\nbefore after", 6: "前后", 7: ""}
+    assert sorted(((r.doc_id, r.text, r.n_removed) for r in found), key=str) == sorted(
+        [(i, left.get(i, text), int(i in left)) for i, text in rows], key=str)
+    assert remove_repeated_passages(table([])).count() == 0
