@@ -122,24 +122,39 @@ def row_sums(rows: np.ndarray, group: np.ndarray, n: int) -> np.ndarray:
     return sums
 
 
+def blocks_of(total: np.ndarray):
+    """An array as rows for Spark: ``block, sums, size, kind``.
+
+    Blocks are compressed: most of their numbers are zero, and a task that adds
+    them up receives those of many other tasks at once.
+    """
+    for b in range(0, len(total), NUMBERS_TOGETHER):
+        sums = total[b:b + NUMBERS_TOGETHER]
+        yield pa.RecordBatch.from_arrays([pa.array([b], pa.int64()), pa.array([pa.compress(sums.tobytes(), "zstd", asbytes=True)]),
+                                          pa.array([sums.nbytes], pa.int64()), pa.array([total.dtype.str])], ["block", "sums", "size", "kind"])
+
+
+def sums_of_blocks(batches):
+    """``block, sums``: the blocks of several arrays, added up."""
+    found: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, sums, size, kind in zip(*(column.to_pylist() for column in batch.columns)):
+            numbers = np.frombuffer(pa.decompress(sums, size, "zstd"), kind)
+            if block in found:
+                found[block] += numbers
+            else:
+                found[block] = numbers.astype(np.float64)
+    for block, sums in found.items():
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([sums.astype(np.float32).tobytes()])], ["block", "sums"])
+
+
 def added(docs: DataFrame, total_of) -> np.ndarray:
     """Sum of the arrays that ``total_of(batches)`` makes of the texts, as one row; Spark adds up blocks of it."""
     def parts(batches):
-        total = total_of(slices(batches)).reshape(-1)
-        for b in range(0, len(total), NUMBERS_TOGETHER):
-            yield pa.RecordBatch.from_arrays([pa.array([b], pa.int64()), pa.array([total[b:b + NUMBERS_TOGETHER].tobytes()]),
-                                              pa.array([total.dtype.str])], ["block", "sums", "kind"])
-
-    def add(batches):
-        found: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, sums, kind in zip(*(column.to_pylist() for column in batch.columns)):
-                found[block] = found.get(block, 0) + np.frombuffer(sums, kind).astype(np.float64)
-        for block, sums in found.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([sums.astype(np.float32).tobytes()])], ["block", "sums"])
+        yield from blocks_of(total_of(slices(batches)).reshape(-1))
 
-    sums = in_python(docs.select("text"), parts, "block long, sums binary, kind string").repartition("block")
-    rows = sorted(in_python(sums, add, "block long, sums binary").collect())
+    sums = in_python(docs.select("text"), parts, "block long, sums binary, size long, kind string").repartition("block")
+    rows = sorted(in_python(sums, sums_of_blocks, "block long, sums binary").collect())
     return np.concatenate([np.zeros(0, np.float32), *(np.frombuffer(r.sums, np.float32) for r in rows)])
 
 

@@ -320,3 +320,14 @@ def test_url_templates_equal_the_plain_version(spark):
     assert [(r.template, round(r.blocked_share, 9)) for r in found] == [(t, round(share, 9)) for t, share in expected]
     nested = {r.template for r in found if r.path.startswith("/p/")}
     assert nested == {"/p/*/*"} and {r.verdict for r in found if r.rule is None and r.host == "b.org" and "/de/" in r.path} >= {"allow"}
+
+
+def test_sums_with_many_zeros_travel_small():
+    """A task that adds up the blocks of many others holds them all at once."""
+    total = np.zeros(1_000_000, np.int32)
+    total[::5000] = 7
+    blocks = [*decontamination.blocks_of(total), *decontamination.blocks_of(total)]
+    assert sum(b.nbytes for b in blocks) < total.nbytes / 50
+    rows = sorted((row["block"], row["sums"]) for batch in decontamination.sums_of_blocks(blocks) for row in batch.to_pylist())
+    found = np.concatenate([np.frombuffer(sums, np.float32) for _, sums in rows])
+    assert (found == 2 * total).all()
