@@ -9,6 +9,10 @@ in one window is cheap; the totals themselves are filtered in parallel.
 
 from __future__ import annotations
 
+import heapq
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +67,8 @@ FROM pairs QUALIFY rank <= 5
 
 # Most distinct best-seller thresholds broadcast to the catalogue scan.
 MAX_BROADCAST_THRESHOLDS = 100_000
+# Sums per ISBN that a task keeps while it looks for best sellers.
+KEPT_SUMS = 100_000
 
 
 def report_order() -> list[Column]:
@@ -225,33 +231,45 @@ def _check_n(n: int) -> None:
         raise ValueError(f"n must be a positive integer, got {n!r}")
 
 
-def _local_heavy_hitters(m: int):
-    """Per partition: the m ISBNs with the most positive copies, and the m-th
-    value as a bound on every other ISBN's copies in that partition."""
+def _local_heavy_hitters(m: int, kept: int = KEPT_SUMS):
+    """Per partition: the m ISBNs with the most positive copies, and a bound on
+    every other ISBN's copies in that partition.
+
+    At most twice ``kept`` sums are held at once. Beyond that, all are lowered by
+    the same amount so that ``kept`` or fewer stay, and the bound grows by it:
+    by no more than the copies of the partition divided by ``kept``.
+    """
     def run(batches):
-        import pandas as pd
-        sums: dict = {}
-        for pdf in batches:
-            positive = pdf["quantity"].fillna(0).clip(lower=0)
-            for isbn, total in positive.groupby(pdf["isbn"]).sum().items():
-                sums[isbn] = sums.get(isbn, 0) + int(total)
-        top = sorted(sums.items(), key=lambda kv: -kv[1])
-        bound = top[m - 1][1] if len(top) >= m else 0
-        rows = [(isbn, total, False) for isbn, total in top[:m]] + [(None, bound, True)]
-        yield pd.DataFrame(rows, columns=["isbn", "local_copies", "is_bound"])
+        sums, lowered = {}, 0
+        for batch in batches:
+            positive = pc.max_element_wise(batch.column("quantity"), 0)
+            groups = (pa.table({"isbn": batch.column("isbn"), "copies": positive})
+                      .group_by("isbn", use_threads=False).aggregate([("copies", "sum")]))
+            for isbn, copies in zip(groups["isbn"].to_pylist(), groups["copies_sum"].to_pylist()):
+                sums[isbn] = sums.get(isbn, 0) + copies
+            if len(sums) > 2 * kept:
+                cut = heapq.nlargest(kept + 1, sums.values())[-1]
+                sums, lowered = {isbn: n - cut for isbn, n in sums.items() if n > cut}, lowered + cut
+        *top, after = heapq.nlargest(m + 1, [*sums.items(), *[(None, 0)] * (m + 1)], key=lambda item: item[1])
+        top, bound = [item for item in top if item[0] is not None], lowered + after[1]
+        yield pa.RecordBatch.from_pylist(
+            [{"isbn": isbn, "local_copies": n, "is_bound": False} for isbn, n in top]
+            + [{"isbn": None, "local_copies": bound, "is_bound": True}],
+            pa.schema([("isbn", pa.string()), ("local_copies", pa.int64()), ("is_bound", pa.bool_())]))
     return run
 
 
-def approx_top_books(store_raw_lines: DataFrame, store: Store, n: int,
+def approx_top_books(stored: Store, n: int,
                      candidates_per_partition: int | None = None) -> DataFrame:
     """The n best-selling books, computed from local heavy hitters when possible.
 
     Each partition of the raw lines reports its top-m ISBNs by positive
-    copies and its m-th value; an ISBN that is no partition's candidate can
-    total at most the sum of those m-th values (B), since the store rule only
-    removes lines. Candidates get exact store-rule totals. When B is below the
+    copies and a bound on all others; an ISBN that is no partition's candidate
+    can total at most the sum of those bounds (B), since the store rule only
+    removes lines. Candidates get exact store-rule totals, for which only their
+    own lines and books are read further. When B is below the
     n-th highest candidate total, the true top n are all candidates and the
-    answer is exact without aggregating every ISBN; otherwise the full
+    answer is exact without aggregating every ISBN or book; otherwise the full
     aggregate is used. Totals are therefore exact; only ties at the cut are
     broken arbitrarily (by ISBN). At most n rows.
     """
@@ -259,23 +277,24 @@ def approx_top_books(store_raw_lines: DataFrame, store: Store, n: int,
     from quire.store import unique_by_key
 
     _check_n(n)
-    spark = store_raw_lines.sparkSession
-    ship_package(spark)
+    ship_package(stored.order_line.sparkSession)
     m = candidates_per_partition or max(2 * n + 16, 64)
-    local = (store_raw_lines.select("isbn", "quantity")
-             .mapInPandas(_local_heavy_hitters(m), "isbn string, local_copies long, is_bound boolean"))
+    local = (stored.order_line.select("isbn", "quantity")
+             .mapInArrow(_local_heavy_hitters(m), "isbn string, local_copies long, is_bound boolean"))
     local = checkpointed(local)
     bound = local.filter("is_bound").agg(F.sum("local_copies")).first()[0] or 0
-    candidates = local.filter(~F.col("is_bound")).select("isbn").distinct()
-    lines = unique_by_key(store_raw_lines.join(candidates, "isbn", "left_semi"),
+    # A few ISBNs for each partition, so they are sent to every task.
+    candidates = F.broadcast(local.filter(~F.col("is_bound")).select("isbn").distinct())
+    lines = unique_by_key(stored.order_line.join(candidates, "isbn", "left_semi"),
                           ["order_id", "isbn"])
-    cand_sales = (isbn_totals(lines).join(store.book.select("isbn", "title"), "isbn")
+    books = unique_by_key(stored.book.join(candidates, "isbn", "left_semi"), ["isbn"])
+    cand_sales = (isbn_totals(lines).join(books.select("isbn", "title"), "isbn")
                   .filter(F.col("total_ordered").isNotNull()))
     ranked = Window.orderBy(F.col("total_ordered").desc(), F.col("isbn"))
-    top = cand_sales.withColumn("_r", F.row_number().over(ranked)).filter(F.col("_r") <= n)
+    top = checkpointed(cand_sales.withColumn("_r", F.row_number().over(ranked)).filter(F.col("_r") <= n))
     nth = top.agg(F.count("*"), F.min("total_ordered")).first()
     if not (nth[0] == n and bound < nth[1]):
-        sales = book_sales(store).filter(F.col("total_ordered").isNotNull())
+        sales = book_sales(stored.clean()).filter(F.col("total_ordered").isNotNull())
         hist = total_histogram(sales)
         threshold = with_ties_threshold(hist, n)
         tied = Window.partitionBy("total_ordered").orderBy("isbn")
