@@ -6,7 +6,10 @@ import os
 
 import pytest
 
+from quire.operators.shipments import decide_shipments
 from quire.plans import catalogue, integrity, lookups, reporting, updates
+from quire.sources.tables import read_table
+from quire.store import read_clean_store
 
 QUERIES = [reporting.book_sales, reporting.top_books_with_ties, reporting.top_books_requests,
            reporting.monthly_shipped_total, catalogue.search_by_title, catalogue.search_by_author,
@@ -37,6 +40,12 @@ def test_carts_are_matched_with_the_store_once(spark, data_root, query):
     assert "customer_account" not in _plan(query(spark, os.path.join(data_root, "sf0.001")))
 
 
+def test_shipments_read_the_orders_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    plan = _plan(decide_shipments(read_clean_store(spark, folder), read_table(spark, folder, "shipment_request")))
+    assert plan.count("book_order.parquet") == 1
+
+
 def test_flagship_scans_only_needed_columns(spark, data_root):
     df = reporting.top_books_with_ties(spark, os.path.join(data_root, "sf0.001"), 15)
     plan = _plan(df)

@@ -54,3 +54,11 @@ def test_running_values_over_ranges(spark):
     for r in with_running(frame, ["k"], "n", {"total": F.col("v")}, {"top": F.col("v")}, width=8).collect():
         seen = [v for k, n, v in rows if k == r.k and n <= r.n and v is not None]
         assert (r.total, r.top) == ((sum(seen), max(seen)) if seen else (None, None))
+
+
+def test_only_large_keys_are_cut_into_ranges(spark):
+    rows = [("a" if n % 3 else "b", n, n % 7) for n in range(-20, 60)]
+    frame = spark.createDataFrame(rows, "k string, n long, v long")
+    found = with_running(frame, ["k"], "n", {"total": F.col("v")}, width=8, large=F.col("k") == "a").collect()
+    assert sorted((r.k, r.n, r.total) for r in found) == sorted(
+        (k, n, sum(v for other, m, v in rows if other == k and m <= n)) for k, n, _ in rows)
