@@ -8,8 +8,7 @@ import pytest
 
 from quire.operators.shipments import decide_shipments
 from quire.plans import catalogue, integrity, lookups, reporting, updates
-from quire.sources.tables import read_table
-from quire.store import read_clean_store
+from quire.store import Store
 
 QUERIES = [reporting.book_sales, reporting.top_books_with_ties, reporting.top_books_requests,
            reporting.monthly_shipped_total, catalogue.search_by_title, catalogue.search_by_author,
@@ -19,10 +18,10 @@ QUERIES = [reporting.book_sales, reporting.top_books_with_ties, reporting.top_bo
            updates.reprice_orders]
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     text = io.StringIO()
     with contextlib.redirect_stdout(text):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return text.getvalue()
 
 
@@ -40,10 +39,14 @@ def test_carts_are_matched_with_the_store_once(spark, data_root, query):
     assert "customer_account" not in _plan(query(spark, os.path.join(data_root, "sf0.001")))
 
 
-def test_shipments_read_the_orders_once(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    plan = _plan(decide_shipments(read_clean_store(spark, folder), read_table(spark, folder, "shipment_request")))
-    assert plan.count("book_order.parquet") == 1
+def test_shipments_read_the_orders_once(spark):
+    orders = spark.createDataFrame([("00000001", "N")], "order_id string, shipping_status string")
+    lines = spark.createDataFrame([("00000001", 2)], "order_id string, quantity long")
+    requests = spark.createDataFrame([(1, "00000001", "yes")], "seq long, order_id string, confirm string")
+    decided = decide_shipments(Store(None, None, None, orders, lines), requests)
+    # Explained before it runs; afterwards a plan also shows what it was at first.
+    assert _plan(decided, "simple").count("Scan ExistingRDD") == 3
+    assert [r.outcome for r in decided.collect()] == ["applied"]
 
 
 def test_flagship_scans_only_needed_columns(spark, data_root):
